@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from huddle.operators import analytics as A
 from huddle.operators import games as G
 from huddle.operators import lines as L
+from huddle.operators import models as M
+from huddle.operators import profiles as P
+from huddle.operators import ratings as Q
 from huddle.operators import rosters as R
 from huddle.plans import export as X
 from huddle.session import work_dir
@@ -218,3 +222,150 @@ def player_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_stats_with_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = L.season_stats(_current(spark, data_dir), 1999, 2025, "REG+POST")
     return R.season_stats_with_roster(stats, tables.rosters(spark, data_dir)).drop("birth_date")
+
+
+# ---- analytics ----------------------------------------------------------------
+
+def _season_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-filled season statistics of every season, both types together."""
+    return L.season_stats(_current(spark, data_dir), 1999, 2025, "REG+POST")
+
+
+def _season_reg(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.season_stats(_current(spark, data_dir), 1999, 2025, "REG")
+
+
+def _weekly_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.weekly_stats(_current(spark, data_dir), 1999, 2025, "REG+POST")
+
+
+def season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.season_leaders(_season_reg(spark, data_dir))
+
+
+def receiving_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.receiving_share(_current(spark, data_dir))
+
+
+def season_to_date_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.season_to_date_totals(_weekly_all(spark, data_dir))
+
+
+def rolling_four_week_yards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.rolling_four_week_yards(_weekly_all(spark, data_dir))
+
+
+def weekly_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.weekly_consistency(_current(spark, data_dir))
+
+
+def stat_line_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.stat_line_redeliveries(tables.play_stats(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.late_arrivals(tables.play_stats(spark, data_dir))
+
+
+def orphan_stat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.orphan_stat_lines(_current(spark, data_dir), G.current_games(tables.games(spark, data_dir)))
+
+
+def home_away_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.home_away_splits(_current(spark, data_dir), G.current_games(tables.games(spark, data_dir)))
+
+
+def weather_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.weather_splits(_current(spark, data_dir), G.current_games(tables.games(spark, data_dir)))
+
+
+def red_zone_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.red_zone_efficiency(_current(spark, data_dir))
+
+
+def epa_per_play_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.epa_per_play_leaders(_current(spark, data_dir))
+
+
+def touchdown_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.touchdown_streaks(L.player_game_logs(_current(spark, data_dir)))
+
+
+def college_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.college_production(L.player_career_totals(_current(spark, data_dir)), tables.rosters(spark, data_dir))
+
+
+def _with_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.season_stats_with_roster(_season_all(spark, data_dir), tables.rosters(spark, data_dir))
+
+
+def age_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.age_curve(_with_roster(spark, data_dir))
+
+
+def position_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.position_season_totals(_with_roster(spark, data_dir))
+
+
+def stats_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.stats_rollup(_with_roster(spark, data_dir))
+
+
+def stats_long_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.stats_long_format(_season_all(spark, data_dir))
+
+
+def weekly_yards_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.weekly_yards_pivot(_weekly_all(spark, data_dir))
+
+
+def player_debuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.player_debuts(L.player_game_logs(_current(spark, data_dir)), tables.rosters(spark, data_dir))
+
+
+def weekly_season_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = _current(spark, data_dir)
+    return A.weekly_season_reconcile(L.weekly_stats(current, 1999, 2025, "REG+POST"),
+                                     L.season_stats(current, 1999, 2025, "REG+POST"))
+
+
+def play_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.play_text_search(tables.play_stats(spark, data_dir))
+
+
+def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_distinct_players(tables.play_stats(spark, data_dir))
+
+
+def approx_yards_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_yards_quantiles(_current(spark, data_dir))
+
+
+def stratified_line_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.stratified_line_sample(_current(spark, data_dir))
+
+
+# ---- ratings, profiles and models -------------------------------------------
+
+def simple_rating_system(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.simple_rating_system(_played(spark, data_dir))
+
+
+def team_power_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.team_power_rank(_played(spark, data_dir))
+
+
+def player_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.player_profile_clusters(_season_all(spark, data_dir))
+
+
+def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.similar_players(_season_all(spark, data_dir))
+
+
+def game_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.game_outcome_model(_played(spark, data_dir))
+
+
+def next_week_points_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.next_week_points_model(L.fantasy_points_weekly(_current(spark, data_dir)))
