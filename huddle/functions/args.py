@@ -71,9 +71,9 @@ def seasons_bounds(seasons_arg: Column) -> tuple[Column, Column, Column]:
     """
     text = F.coalesce(seasons_arg, F.lit(DEFAULT_SEASONS))
     matched = text.rlike(SEASONS_PATTERN)
-    first = F.try_cast(F.regexp_extract(text, SEASONS_PATTERN, 1), "int")
+    first = F.regexp_extract(text, SEASONS_PATTERN, 1).try_cast("int")
     second_text = F.regexp_extract(text, SEASONS_PATTERN, 2)
-    second = F.when(second_text == "", first).otherwise(F.try_cast(second_text, "int"))
+    second = F.when(second_text == "", first).otherwise(second_text.try_cast("int"))
     valid = matched & first.isNotNull() & second.isNotNull()
     lo = F.when(valid, F.least(first, second))
     hi = F.when(valid, F.greatest(first, second))

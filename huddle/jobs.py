@@ -18,7 +18,7 @@ from huddle.operators import profiles as P
 from huddle.operators import ratings as Q
 from huddle.operators import rosters as R
 from huddle.plans import export as X
-from huddle.session import work_dir
+from huddle.session import join_path, work_dir
 from huddle.sources import tables
 
 # The whole history the feeds cover.
@@ -369,3 +369,79 @@ def game_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_week_points_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.next_week_points_model(L.fantasy_points_weekly(_current(spark, data_dir)))
+
+
+# ---- requests, reruns and loads -----------------------------------------------
+
+def export_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from huddle.plans.requests import validate_requests
+    return validate_requests(tables.export_requests(spark, data_dir))
+
+
+def _run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    from huddle.plans.requests import run_requests
+    out = work_dir(spark, "requests")
+    manifest, _ = run_requests(tables.export_requests(spark, data_dir), tables.play_stats(spark, data_dir),
+                               tables.rosters(spark, data_dir), tables.games(spark, data_dir), out)
+    return manifest
+
+
+def export_requests_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run_requests(spark, data_dir)
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from huddle.plans.requests import request_totals
+    return request_totals(_run_requests(spark, data_dir))
+
+
+def empty_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasons 1999 to 2026 without postseason lines."""
+    return X.empty_seasons(tables.play_stats(spark, data_dir), "1999:2026", "POST")
+
+
+def season_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.season_row_counts(_current(spark, data_dir), tables.rosters(spark, data_dir),
+                               tables.games(spark, data_dir))
+
+
+def season_export_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole-history export stopped after two batches, then restarted."""
+    out = work_dir(spark, "resume")
+    lines = tables.play_stats(spark, data_dir)
+    try:
+        X.season_stats_export_resumable(lines, out, ALL_SEASONS, "REG+POST", stop_after_batches=2)
+    except X.ExportStopped:
+        pass
+    return X.season_stats_export_resumable(lines, out, ALL_SEASONS, "REG+POST")
+
+
+def play_stats_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from huddle.plans.ingest import ingest_play_stats
+    out = work_dir(spark, "lines-table")
+    return ingest_play_stats(spark, [tables.table_path(data_dir, "play_stats")],
+                             join_path(out, "lines"), join_path(out, "quarantine"))
+
+
+def roster_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from huddle.plans.ingest import ingest_rosters
+    out = work_dir(spark, "roster-table")
+    return ingest_rosters(spark, [tables.table_path(data_dir, "rosters")], out)
+
+
+def schedule_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    from huddle.plans.ingest import upsert_schedule
+    out = work_dir(spark, "games-table")
+    return upsert_schedule(spark, [tables.table_path(data_dir, "games")], out)
+
+
+def incremental_weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly statistics stored by a run before 2025-10-01, then refreshed twice."""
+    import datetime as dt
+
+    from huddle.plans.ingest import refresh_weekly
+    out = work_dir(spark, "weekly-store")
+    lines = tables.play_stats(spark, data_dir)
+    refresh_weekly(spark, lines, out, upto=dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc))
+    refresh_weekly(spark, lines, out)
+    return refresh_weekly(spark, lines, out)
