@@ -445,3 +445,27 @@ def incremental_weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_weekly(spark, lines, out, upto=dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc))
     refresh_weekly(spark, lines, out)
     return refresh_weekly(spark, lines, out)
+
+
+# ---- streams ------------------------------------------------------------------
+# The stat-line file of the data folder is read as a stream source; new files
+# matching the same name in that folder would arrive as later batches.
+
+def play_stats_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from huddle.streaming.lines import stream_ingest
+    return stream_ingest(spark, data_dir, work_dir(spark, "line-stream"), glob="play_stats.parquet")
+
+
+def live_player_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from huddle.streaming.lines import live_player_week_totals as live
+    return live(spark, data_dir, work_dir(spark, "live-player-week"), glob="play_stats.parquet")
+
+
+def live_team_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from huddle.streaming.lines import live_team_game_totals as live
+    return live(spark, data_dir, work_dir(spark, "live-team-game"), glob="play_stats.parquet")
+
+
+def windowed_lines_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    from huddle.streaming.lines import windowed_line_counts
+    return windowed_line_counts(spark, data_dir, work_dir(spark, "hourly-lines"), glob="play_stats.parquet")
