@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,15 +127,17 @@ def players_missing_from_roster(current: DataFrame, rosters: DataFrame) -> DataF
             .select("season", "player_id", "lines", "teams"))
 
 
-def nfc(c):
-    """Unicode NFC form of a string column (vectorised over Arrow batches)."""
-    import pandas as pd
+@F.pandas_udf(T.StringType())
+def _nfc(s: pd.Series) -> pd.Series:
+    return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
 
-    @F.pandas_udf(T.StringType())
-    def _nfc(s: pd.Series) -> pd.Series:
-        import unicodedata
-        return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
 
+def nfc(c):
+    """Unicode NFC form of a string column, vectorised over Arrow batches.
+
+    Spark has no built-in Unicode normalisation; this small helper runs on
+    the distinct names only.
+    """
     return _nfc(c)
 
 
