@@ -400,3 +400,259 @@ def stratified_line_sample(current: DataFrame, fraction: float = 0.01, seed: int
     edge = edge.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_need")).drop("_r")
     cols = current.columns
     return below.select(*cols).unionByName(edge.select(*cols))
+
+
+_CUR = """cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY game_id, play_id, stat_role, player_id ORDER BY ingested_at DESC) AS rn
+    FROM play_stats) t
+  WHERE rn = 1)"""
+_CG = """cg AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY updated_at DESC) AS rn FROM games) t
+  WHERE rn = 1)"""
+_SEASON_ALL = """s AS (
+  SELECT season, player_id, count(DISTINCT game_id) AS games,
+    coalesce(sum(CASE WHEN stat_role = 'passer' THEN yards END), 0)::BIGINT AS passing_yards,
+    coalesce(sum(CASE WHEN stat_role = 'rusher' THEN yards END), 0)::BIGINT AS rushing_yards,
+    coalesce(sum(CASE WHEN stat_role = 'receiver' THEN yards END), 0)::BIGINT AS receiving_yards,
+    coalesce(sum(return_yards), 0)::BIGINT AS return_yards,
+    coalesce(sum(touchdown), 0)::BIGINT AS touchdowns,
+    coalesce(sum(CASE WHEN NOT isnan(epa) THEN epa END), 0.0) AS epa
+  FROM cur WHERE player_id IS NOT NULL {extra} GROUP BY season, player_id)"""
+_WEEKLY_SCRIMMAGE = """wk AS (
+  SELECT season, week, player_id,
+    coalesce(sum(CASE WHEN stat_role IN ('rusher', 'receiver') THEN yards END), 0)::BIGINT AS sy,
+    coalesce(sum(touchdown), 0)::BIGINT AS td
+  FROM cur WHERE player_id IS NOT NULL GROUP BY season, week, player_id)"""
+_WITH_ROSTER = """r AS (SELECT *, trim(gsis_id) AS pid FROM rosters WHERE gsis_id IS NOT NULL),
+ch AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY season, pid
+         ORDER BY week DESC NULLS LAST, loaded_at DESC NULLS LAST, team, position, full_name) AS rn FROM r)
+       WHERE rn = 1),
+wr AS (SELECT s.*, regexp_replace(trim(ch.full_name), '\\s+', ' ', 'g') AS full_name, ch.position,
+         ch.team AS roster_team, ch.birth_date
+       FROM s LEFT JOIN ch ON ch.season = s.season AND ch.pid = CAST(s.player_id AS VARCHAR))"""
+
+# Reference SQL: receivers' share of team targets and yards.
+RECEIVING_SHARE_SQL = f"""WITH {_CUR},
+r AS (SELECT season, team, player_id, count(*) AS targets, coalesce(sum(yards), 0)::BIGINT AS receiving_yards
+      FROM cur WHERE stat_role = 'receiver' AND season_type = 'REG' GROUP BY season, team, player_id),
+t AS (SELECT *, sum(targets) OVER (PARTITION BY season, team) AS tt,
+        sum(receiving_yards) OVER (PARTITION BY season, team) AS ty FROM r)
+SELECT season, team, player_id, targets, receiving_yards, targets / tt AS target_share,
+  CASE WHEN ty = 0 THEN NULL ELSE receiving_yards / ty END AS yards_share
+FROM t WHERE player_id IS NOT NULL"""
+
+# Reference SQL: late stat lines per season and week.
+LATE_ARRIVALS_SQL = """SELECT season, week, count(*) AS lines,
+  count(CASE WHEN epoch_us(ingested_at) - epoch_us(play_ts) > 172800000000 THEN 1 END) AS late_lines,
+  count(CASE WHEN epoch_us(ingested_at) - epoch_us(play_ts) > 172800000000 THEN 1 END) / count(*) AS late_share,
+  max(epoch_us(ingested_at) - epoch_us(play_ts)) / 3.6e9 AS max_delay_hours
+FROM play_stats GROUP BY season, week"""
+
+# Reference SQL: lines delivered more than once.
+STAT_LINE_REDELIVERIES_SQL = """WITH g AS (
+  SELECT game_id, play_id, stat_role, player_id, count(*) AS deliveries,
+    count(DISTINCT ingested_at) AS versions, count(DISTINCT yards) > 1 AS yards_changed,
+    min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+  FROM play_stats GROUP BY game_id, play_id, stat_role, player_id HAVING count(*) > 1),
+d AS (SELECT game_id, play_id, stat_role, player_id, count(*) AS n FROM (SELECT DISTINCT * FROM play_stats)
+      GROUP BY game_id, play_id, stat_role, player_id)
+SELECT g.game_id, g.play_id, g.stat_role, g.player_id, g.deliveries, g.deliveries - d.n AS exact_repeats,
+  g.versions, g.yards_changed, g.first_ingested_at, g.last_ingested_at
+FROM g JOIN d ON g.game_id = d.game_id AND g.play_id = d.play_id AND g.stat_role = d.stat_role
+  AND g.player_id IS NOT DISTINCT FROM d.player_id"""
+
+# Reference SQL: lines whose game is missing, unplayed or inconsistent.
+ORPHAN_STAT_LINES_SQL = f"""WITH {_CUR}, {_CG},
+o AS (SELECT c.game_id, c.play_id, c.stat_role, c.player_id,
+  CASE WHEN g.game_id IS NULL THEN 'no_game'
+       WHEN g.home_score IS NULL OR g.away_score IS NULL THEN 'unplayed'
+       WHEN c.season <> g.season OR c.week <> g.week THEN 'season_mismatch'
+       WHEN c.team <> g.home_team AND c.team <> g.away_team THEN 'team_not_in_game'
+       WHEN (c.season_type = 'REG' AND g.game_type <> 'REG') OR (c.season_type = 'POST' AND g.game_type = 'REG')
+         THEN 'type_mismatch' END AS problem
+  FROM cur c LEFT JOIN cg g ON c.game_id = g.game_id)
+SELECT * FROM o WHERE problem IS NOT NULL"""
+
+# Reference SQL: home and away splits.
+HOME_AWAY_SPLITS_SQL = f"""WITH {_CUR}, {_CG}
+SELECT c.season, c.player_id,
+  CASE WHEN c.team = g.home_team THEN 'home' WHEN c.team = g.away_team THEN 'away' ELSE 'unknown' END AS side,
+  count(DISTINCT c.game_id) AS games,
+  coalesce(sum(CASE WHEN c.stat_role = 'passer' THEN c.yards END), 0)::BIGINT AS passing_yards,
+  coalesce(sum(CASE WHEN c.stat_role IN ('rusher', 'receiver') THEN c.yards END), 0)::BIGINT AS scrimmage_yards,
+  coalesce(sum(c.touchdown), 0)::BIGINT AS touchdowns
+FROM cur c LEFT JOIN cg g ON c.game_id = g.game_id WHERE c.player_id IS NOT NULL GROUP BY 1, 2, 3"""
+
+# Reference SQL: passing by temperature band and roof.
+WEATHER_SPLITS_SQL = f"""WITH {_CUR}, {_CG},
+p AS (SELECT CASE WHEN g.roof IN ('dome', 'closed') THEN 'indoor' ELSE 'outdoor' END AS roof_group,
+        CASE WHEN g.temp IS NULL THEN 'unknown' WHEN g.temp < 32 THEN 'cold' WHEN g.temp < 60 THEN 'cool'
+             WHEN g.temp < 80 THEN 'mild' ELSE 'hot' END AS temp_band, c.sack, c.yards
+      FROM cur c LEFT JOIN cg g ON c.game_id = g.game_id WHERE c.stat_role = 'passer')
+SELECT roof_group, temp_band, count(CASE WHEN sack = 0 THEN 1 END) AS attempts,
+  coalesce(sum(CASE WHEN sack = 0 THEN yards END), 0)::BIGINT AS passing_yards,
+  CASE WHEN count(CASE WHEN sack = 0 THEN 1 END) = 0 THEN NULL
+       ELSE coalesce(sum(CASE WHEN sack = 0 THEN yards END), 0) / count(CASE WHEN sack = 0 THEN 1 END) END
+    AS yards_per_attempt,
+  count(CASE WHEN sack = 1 THEN 1 END) / count(*) AS sack_rate
+FROM p GROUP BY roof_group, temp_band"""
+
+# Reference SQL: red-zone touchdown rate per team and season.
+RED_ZONE_EFFICIENCY_SQL = f"""WITH {_CUR},
+p AS (SELECT season, team, game_id, play_id,
+        max(CASE WHEN stat_role IN ('passer', 'rusher') THEN 1 ELSE 0 END) AS off,
+        max(CASE WHEN stat_role IN ('passer', 'rusher') AND yardline_100 <= 20 THEN 1 ELSE 0 END) AS rz,
+        max(CASE WHEN touchdown = 1 THEN 1 ELSE 0 END) AS td
+      FROM cur WHERE season_type = 'REG' AND stat_role IN ('passer', 'rusher', 'receiver')
+      GROUP BY season, team, game_id, play_id)
+SELECT season, team, count(*) AS rz_plays, count(CASE WHEN td = 1 THEN 1 END) AS rz_touchdowns,
+  count(CASE WHEN td = 1 THEN 1 END) / count(*) AS rz_td_rate
+FROM p WHERE off = 1 AND rz = 1 GROUP BY season, team"""
+
+# Reference SQL: passers ranked by EPA per dropback.
+EPA_PER_PLAY_LEADERS_SQL = f"""WITH {_CUR},
+q AS (SELECT season, player_id, count(*) AS dropbacks, avg(CASE WHEN NOT isnan(epa) THEN epa END) AS epa_per_play
+      FROM cur WHERE stat_role = 'passer' AND season_type = 'REG' AND player_id IS NOT NULL
+      GROUP BY season, player_id HAVING count(*) >= 200)
+SELECT season, player_id, dropbacks, epa_per_play,
+  CASE WHEN epa_per_play IS NOT NULL
+       THEN rank() OVER (PARTITION BY season ORDER BY epa_per_play DESC NULLS LAST) END::INTEGER AS rank
+FROM q"""
+
+# Reference SQL: season leaders with ties at the edge.
+SEASON_LEADERS_SQL = f"""WITH {_CUR}, {_SEASON_ALL.format(extra="AND season_type = 'REG'")},
+l AS (UNPIVOT (SELECT season, player_id, passing_yards, rushing_yards, receiving_yards, touchdowns FROM s)
+      ON passing_yards, rushing_yards, receiving_yards, touchdowns INTO NAME stat VALUE value),
+k AS (SELECT *, rank() OVER (PARTITION BY season, stat ORDER BY value DESC) AS rank FROM l)
+SELECT season, stat, player_id, value::BIGINT AS value, rank::INTEGER AS rank FROM k WHERE rank <= 10"""
+
+# Reference SQL: season statistics in long form.
+STATS_LONG_FORMAT_SQL = f"""WITH {_CUR}, {_SEASON_ALL.format(extra="")}
+SELECT season, player_id, stat, value::BIGINT AS value FROM (UNPIVOT (
+  SELECT season, player_id, games, passing_yards, rushing_yards, receiving_yards, return_yards, touchdowns FROM s)
+  ON games, passing_yards, rushing_yards, receiving_yards, return_yards, touchdowns INTO NAME stat VALUE value)"""
+
+# Reference SQL: season-to-date totals.
+SEASON_TO_DATE_TOTALS_SQL = f"""WITH {_CUR}, {_WEEKLY_SCRIMMAGE}
+SELECT season, week, player_id, sy AS scrimmage_yards,
+  (sum(sy) OVER w)::BIGINT AS ytd_scrimmage_yards, (sum(td) OVER w)::BIGINT AS ytd_touchdowns,
+  (count(*) OVER w)::BIGINT AS ytd_games
+FROM wk WINDOW w AS (PARTITION BY season, player_id ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+# Reference SQL: rolling four-week scrimmage yards.
+ROLLING_FOUR_WEEK_YARDS_SQL = f"""WITH {_CUR}, {_WEEKLY_SCRIMMAGE}
+SELECT season, week, player_id, sy AS scrimmage_yards, (sum(sy) OVER w)::BIGINT AS rolling_yards,
+  (count(*) OVER w)::INTEGER AS weeks_in_window, (sum(sy) OVER w) / (count(*) OVER w) AS rolling_avg
+FROM wk WINDOW w AS (PARTITION BY season, player_id ORDER BY week ROWS BETWEEN 3 PRECEDING AND CURRENT ROW)"""
+
+# Reference SQL: weekly points consistency in the regular season.
+WEEKLY_CONSISTENCY_SQL = f"""WITH {_CUR},
+p AS (SELECT season, week, player_id,
+  (sum(CASE WHEN stat_role = 'passer' THEN 4 * coalesce(yards, 0) + 400 * touchdown - 200 * interception
+            WHEN stat_role IN ('rusher', 'receiver') THEN 10 * coalesce(yards, 0) + 600 * touchdown
+            WHEN stat_role = 'returner' THEN 600 * touchdown ELSE 0 END - 200 * fumble_lost)
+   + 100 * count(CASE WHEN stat_role = 'receiver' AND complete_pass = 1 THEN 1 END)) / 100.0 AS ppr
+  FROM cur WHERE player_id IS NOT NULL AND season_type = 'REG' GROUP BY season, week, player_id)
+SELECT season, player_id, count(*) AS weeks, avg(ppr) AS mean_points, stddev_samp(ppr) AS stddev_points,
+  CASE WHEN avg(ppr) <> 0 THEN stddev_samp(ppr) / avg(ppr) END AS cv
+FROM p GROUP BY season, player_id HAVING count(*) >= 4"""
+
+_CAREER = """car AS (SELECT player_id,
+    coalesce(sum(CASE WHEN stat_role = 'rusher' THEN yards END), 0)::BIGINT AS rushing_yards,
+    coalesce(sum(CASE WHEN stat_role = 'receiver' THEN yards END), 0)::BIGINT AS receiving_yards,
+    coalesce(sum(touchdown), 0)::BIGINT AS touchdowns
+  FROM cur WHERE player_id IS NOT NULL GROUP BY player_id)"""
+
+# Reference SQL: career production by college.
+COLLEGE_PRODUCTION_SQL = f"""WITH {_CUR}, {_CAREER},
+c AS (SELECT trim(gsis_id) AS pid, trim(college) AS college, count(*) AS n FROM rosters
+      WHERE gsis_id IS NOT NULL AND college IS NOT NULL AND trim(college) <> '' GROUP BY 1, 2),
+pc AS (SELECT pid, college FROM (SELECT *, row_number() OVER (PARTITION BY pid ORDER BY n DESC, college) AS rn
+       FROM c) WHERE rn = 1)
+SELECT pc.college, count(*) AS players, sum(rushing_yards + receiving_yards)::BIGINT AS scrimmage_yards,
+  sum(touchdowns)::BIGINT AS touchdowns
+FROM car JOIN pc ON pc.pid = CAST(car.player_id AS VARCHAR) GROUP BY pc.college"""
+
+# Reference SQL: first and last games of every player.
+PLAYER_DEBUTS_SQL = f"""WITH {_CUR},
+gl AS (SELECT game_id, player_id, max(season) AS season FROM cur WHERE player_id IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT player_id, min(game_id) AS first_game_id, max(game_id) AS last_game_id,
+        arg_min(season, game_id) AS first_season, arg_max(season, game_id) AS last_season, count(*) AS games
+      FROM gl GROUP BY player_id),
+ry AS (SELECT trim(gsis_id) AS pid, min(rookie_year) AS rookie_year FROM rosters WHERE gsis_id IS NOT NULL GROUP BY 1)
+SELECT p.*, ry.rookie_year,
+  CASE WHEN ry.rookie_year IS NOT NULL THEN p.first_season = ry.rookie_year END AS debut_matches_rookie_year
+FROM p LEFT JOIN ry ON ry.pid = CAST(p.player_id AS VARCHAR)"""
+
+# Reference SQL: plays mentioning the default phrase.
+PLAY_TEXT_SEARCH_SQL = r"""SELECT game_id, play_id, min(season) AS season, min(week) AS week,
+  min(play_type) AS play_type, max(length(play_desc))::INTEGER AS description_length
+FROM play_stats WHERE contains(regexp_replace(lower(play_desc), '\s+', ' ', 'g'), 'replay official')
+GROUP BY game_id, play_id"""
+
+# Reference SQL: season statistics with the season's roster row.
+SEASON_STATS_WITH_ROSTER_SQL = f"""WITH {_CUR}, {_SEASON_ALL.format(extra="")}, {_WITH_ROSTER}
+SELECT season, player_id, full_name, position, roster_team, games, passing_yards, rushing_yards,
+  receiving_yards, return_yards, touchdowns, epa FROM wr"""
+
+# Reference SQL: totals per season and roster position.
+POSITION_SEASON_TOTALS_SQL = f"""WITH {_CUR}, {_SEASON_ALL.format(extra="")}, {_WITH_ROSTER}
+SELECT season, position, count(*) AS players, sum(passing_yards)::BIGINT AS passing_yards,
+  sum(rushing_yards)::BIGINT AS rushing_yards, sum(receiving_yards)::BIGINT AS receiving_yards,
+  sum(touchdowns)::BIGINT AS touchdowns
+FROM wr GROUP BY season, position"""
+
+# Reference SQL: production by position and age on 1 September.
+AGE_CURVE_SQL = f"""WITH {_CUR}, {_SEASON_ALL.format(extra="")}, {_WITH_ROSTER}
+SELECT position, (season - year(birth_date)
+    - CASE WHEN month(birth_date) > 9 OR (month(birth_date) = 9 AND day(birth_date) > 1) THEN 1 ELSE 0 END)::INTEGER
+    AS age,
+  count(*) AS player_seasons, avg(rushing_yards + receiving_yards) AS avg_scrimmage_yards,
+  avg(touchdowns) AS avg_touchdowns
+FROM wr WHERE birth_date IS NOT NULL GROUP BY 1, 2"""
+
+# Reference SQL: rollup of scrimmage yards and touchdowns.
+STATS_ROLLUP_SQL = f"""WITH {_CUR}, {_SEASON_ALL.format(extra="")}, {_WITH_ROSTER}
+SELECT (3 - grouping(season) - grouping(roster_team) - grouping(position))::INTEGER AS level,
+  season, roster_team, position, count(*) AS players,
+  sum(rushing_yards + receiving_yards)::BIGINT AS scrimmage_yards, sum(touchdowns)::BIGINT AS touchdowns
+FROM wr GROUP BY ROLLUP (season, roster_team, position)"""
+
+# Reference SQL: scrimmage yards by week as columns.
+WEEKLY_YARDS_PIVOT_SQL = (f"WITH {_CUR}, {_WEEKLY_SCRIMMAGE}\nSELECT season, player_id, "
+                          + ", ".join(f"max(CASE WHEN week = {n} THEN sy END)::BIGINT AS week_{n}" for n in PIVOT_WEEKS)
+                          + ", coalesce(sum(CASE WHEN week BETWEEN 1 AND 22 THEN sy END), 0)::BIGINT AS total"
+                          + " FROM wk GROUP BY season, player_id")
+
+# Reference SQL: weekly sums against season values.
+WEEKLY_SEASON_RECONCILE_SQL = f"""WITH {_CUR}, {_SEASON_ALL.format(extra="")},
+w AS (SELECT season, player_id,
+        coalesce(sum(CASE WHEN stat_role = 'passer' THEN yards END), 0)::BIGINT AS passing_yards,
+        coalesce(sum(CASE WHEN stat_role = 'rusher' THEN yards END), 0)::BIGINT AS rushing_yards,
+        coalesce(sum(CASE WHEN stat_role = 'receiver' THEN yards END), 0)::BIGINT AS receiving_yards,
+        coalesce(sum(return_yards), 0)::BIGINT AS return_yards, coalesce(sum(touchdown), 0)::BIGINT AS touchdowns
+      FROM cur WHERE player_id IS NOT NULL GROUP BY season, player_id),
+a AS (UNPIVOT w ON passing_yards, rushing_yards, receiving_yards, return_yards, touchdowns
+      INTO NAME measure VALUE weekly_total),
+b AS (UNPIVOT (SELECT season, player_id, passing_yards, rushing_yards, receiving_yards, return_yards, touchdowns
+               FROM s)
+      ON passing_yards, rushing_yards, receiving_yards, return_yards, touchdowns INTO NAME measure VALUE season_total)
+SELECT coalesce(a.season, b.season) AS season, coalesce(a.player_id, b.player_id) AS player_id,
+  coalesce(a.measure, b.measure) AS measure, coalesce(a.weekly_total, 0)::BIGINT AS weekly_total,
+  coalesce(b.season_total, 0)::BIGINT AS season_total,
+  coalesce(a.weekly_total, 0) = coalesce(b.season_total, 0) AS matches
+FROM a FULL JOIN b ON a.season = b.season AND a.player_id = b.player_id AND a.measure = b.measure"""
+
+# Reference SQL: longest touchdown streaks.
+TOUCHDOWN_STREAKS_SQL = f"""WITH {_CUR},
+gl AS (SELECT game_id, player_id, coalesce(sum(touchdown), 0) AS td FROM cur WHERE player_id IS NOT NULL
+       GROUP BY game_id, player_id),
+o AS (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY game_id) AS i FROM gl),
+t AS (SELECT *, i - row_number() OVER (PARTITION BY player_id ORDER BY game_id) AS isl FROM o WHERE td >= 1),
+r AS (SELECT player_id, isl, count(*) AS len, min(game_id) AS start_game_id, max(game_id) AS end_game_id
+      FROM t GROUP BY player_id, isl)
+SELECT player_id, len AS longest_streak, start_game_id, end_game_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY len DESC, start_game_id) AS rn FROM r) WHERE rn = 1"""

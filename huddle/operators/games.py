@@ -392,3 +392,34 @@ ts AS (SELECT DISTINCT season, team FROM pl),
 aw AS (SELECT season, team, unnest(range(1, CASE WHEN season <= 2020 THEN 18 ELSE 19 END)) AS week FROM ts)
 SELECT season, team, week FROM aw WHERE NOT EXISTS (
   SELECT 1 FROM pl WHERE pl.season = aw.season AND pl.team = aw.team AND pl.week = aw.week)"""
+
+# Reference SQL: division ranks by win percentage.
+DIVISION_STANDINGS_SQL = f"""WITH st AS ({TEAM_STANDINGS_SQL})
+SELECT st.season, st.team, t.team_conf, t.team_division, st.win_pct,
+  (rank() OVER (PARTITION BY st.season, t.team_division ORDER BY st.win_pct DESC))::INTEGER AS division_rank,
+  rank() OVER (PARTITION BY st.season, t.team_division ORDER BY st.win_pct DESC) = 1 AS division_leader
+FROM st JOIN teams t ON st.team = t.team_abbr"""
+
+# Reference SQL: opponents' mean win percentage.
+STRENGTH_OF_SCHEDULE_SQL = f"""WITH st AS ({TEAM_STANDINGS_SQL}),
+{_TEAM_ROWS[5:]}
+SELECT tr.season, tr.team, count(*) AS games, avg(o.win_pct) AS opponents_win_pct
+FROM tr LEFT JOIN st o ON o.season = tr.season AND o.team = tr.opponent
+WHERE tr.game_type = 'REG' AND EXISTS (SELECT 1 FROM st WHERE st.season = tr.season AND st.team = tr.team)
+GROUP BY tr.season, tr.team"""
+
+# Reference SQL: rest days before every game.
+TEAM_REST_DAYS_SQL = f"""WITH {CURRENT_GAMES_CTE},
+s AS (SELECT game_id, season, gameday, home_team AS team, away_team AS opponent FROM cg
+      UNION SELECT game_id, season, gameday, away_team, home_team FROM cg),
+r AS (SELECT *, (gameday - lag(gameday) OVER (PARTITION BY season, team ORDER BY gameday, game_id))::INTEGER
+        AS rest_days FROM s)
+SELECT a.game_id, a.team, a.season, a.gameday, a.rest_days, b.rest_days AS opponent_rest_days,
+  a.rest_days - b.rest_days AS rest_edge
+FROM r a LEFT JOIN r b ON a.game_id = b.game_id AND b.team = a.opponent"""
+
+# Reference SQL: the current schedule.
+CURRENT_GAMES_SQL = f"WITH {CURRENT_GAMES_CTE} SELECT * FROM cg"
+
+# Reference SQL: the schedule export over the whole history.
+SCHEDULE_EXPORT_SQL = f"WITH {CURRENT_GAMES_CTE} SELECT * FROM cg WHERE season BETWEEN 1999 AND 2025"

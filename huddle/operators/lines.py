@@ -293,3 +293,65 @@ SEASON_RANGE_ALL_SQL = "SELECT * FROM play_stats WHERE season BETWEEN 1999 AND 2
 
 # Reference SQL: rows of both season types.
 SEASON_TYPE_BOTH_SQL = "SELECT * FROM play_stats WHERE season_type IN ('REG', 'POST')"
+
+
+def season_stats_sql(types: tuple[str, ...] = ("REG", "POST"), lo: int = 1999, hi: int = 2025) -> str:
+    """Reference SQL of the zero-filled season export for a season range and row types."""
+    kinds = ", ".join(f"'{t}'" for t in types)
+    return f"""WITH {CURRENT_LINES_CTE}
+SELECT season, player_id,
+  count(DISTINCT game_id) AS games,
+  coalesce(sum(CASE WHEN stat_role = 'passer' THEN yards END), 0)::BIGINT AS passing_yards,
+  coalesce(sum(CASE WHEN stat_role = 'rusher' THEN yards END), 0)::BIGINT AS rushing_yards,
+  coalesce(sum(CASE WHEN stat_role = 'receiver' THEN yards END), 0)::BIGINT AS receiving_yards,
+  coalesce(sum(return_yards), 0)::BIGINT AS return_yards,
+  coalesce(sum(touchdown), 0)::BIGINT AS touchdowns,
+  coalesce(sum(CASE WHEN NOT isnan(epa) THEN epa END), 0.0) AS epa
+FROM cur WHERE player_id IS NOT NULL AND season BETWEEN {lo} AND {hi} AND season_type IN ({kinds})
+GROUP BY season, player_id"""
+
+
+_NUMERIC_FILLED = ["game_id", "play_id", "qtr", "down", "ydstogo", "yardline_100", "player_id", "yards",
+                   "return_yards", "complete_pass", "touchdown", "interception", "fumble_lost", "sack"]
+
+# Reference SQL: every stat line with unprotected numeric columns zero-filled.
+ZERO_FILL_SQL = ("SELECT " + ", ".join(
+    [f"coalesce({c}, 0) AS {c}" for c in _NUMERIC_FILLED]
+    + ["season", "week", "season_type", "play_ts", "team", "player_name", "play_type", "stat_role",
+       "play_desc", "ingested_at", "CASE WHEN isnan(epa) THEN 0.0 ELSE coalesce(epa, 0.0) END AS epa"])
+    + " FROM play_stats")
+
+# Reference SQL: the season export of 2018 to 2025, regular season only.
+SEASON_REFRESH_SQL = season_stats_sql(("REG",), 2018, 2025)
+
+# Reference SQL: the resumable export's final manifest for the whole history, both types.
+SEASON_EXPORT_RESUME_SQL = f"""WITH s AS ({season_stats_sql()}),
+n AS (SELECT season, count(*) AS n FROM s GROUP BY season),
+r AS (SELECT unnest(range(1999, 2026))::INTEGER AS season)
+SELECT r.season, CASE WHEN n.n > 0 THEN 'ok' ELSE 'empty' END AS status, coalesce(n.n, 0)::BIGINT AS n_rows,
+  CASE WHEN n.n > 0 THEN 'season_data_' || r.season || '_REG+POST.csv' END AS file_name
+FROM r LEFT JOIN n USING (season)"""
+
+# Reference SQL: current lines of valid stat lines, as the loads store them.
+CURRENT_VALID_LINES_SQL = """SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY game_id, play_id, stat_role, player_id ORDER BY ingested_at DESC) AS rn
+  FROM play_stats
+  WHERE game_id IS NOT NULL AND play_id IS NOT NULL AND season IS NOT NULL AND week IS NOT NULL
+    AND stat_role IS NOT NULL AND ingested_at IS NOT NULL AND season_type IN ('REG', 'POST')) t
+WHERE rn = 1"""
+
+# Reference SQL: seasons 1999 to 2026 without postseason lines.
+EMPTY_SEASONS_POST_SQL = """SELECT unnest(range(1999, 2027))::INTEGER AS season
+EXCEPT SELECT DISTINCT season FROM play_stats WHERE season_type = 'POST' AND player_id IS NOT NULL"""
+
+# Reference SQL: rows each export would write per season.
+SEASON_ROW_COUNTS_SQL = f"""WITH {CURRENT_LINES_CTE},
+p AS (SELECT * FROM cur WHERE player_id IS NOT NULL)
+SELECT 'season_stats' AS dataset, season, count(DISTINCT player_id) AS n_rows FROM p GROUP BY season
+UNION ALL
+SELECT 'weekly_stats', season, count(*) FROM (SELECT DISTINCT season, week, season_type, player_id FROM p) GROUP BY season
+UNION ALL
+SELECT 'roster', season, count(*) FROM rosters GROUP BY season
+UNION ALL
+SELECT 'schedule', season, count(DISTINCT game_id) FROM games GROUP BY season"""

@@ -230,3 +230,33 @@ per AS (SELECT season, player_id, count(*) AS lines, string_agg(DISTINCT team, '
         FROM cur WHERE player_id IS NOT NULL GROUP BY season, player_id)
 SELECT * FROM per WHERE NOT EXISTS (
   SELECT 1 FROM rosters r WHERE r.season = per.season AND trim(r.gsis_id) = CAST(per.player_id AS VARCHAR))"""
+
+# Reference SQL: roster size by status.
+ROSTER_STATUS_REPORT_SQL = """WITH r AS (SELECT DISTINCT * FROM rosters)
+SELECT season, team, status, count(*) AS rows, count(DISTINCT trim(gsis_id)) AS players,
+  quantile_disc(years_exp, 0.5)::INTEGER AS median_years_exp
+FROM r GROUP BY season, team, status"""
+
+# Reference SQL: the roster round trip keeps values; the text NA reads back as null.
+CSV_ROUNDTRIP_SQL = "SELECT " + ", ".join(
+    f"NULLIF({c}, 'NA') AS {c}" if c not in (
+        "season", "jersey_number", "birth_date", "height", "weight", "years_exp", "week") else c
+    for c in ROSTER_EXPORT_COLUMNS) + " FROM rosters"
+
+# Reference SQL: the roster export over the whole history.
+ROSTER_EXPORT_SQL = ROSTER_PROJECTION_SQL + " WHERE season BETWEEN 1999 AND 2025"
+
+# Reference SQL: distinct roster rows, as the roster load stores them.
+ROSTER_INGEST_SQL = "SELECT DISTINCT * FROM rosters"
+
+# Reference SQL: name spellings per player.
+PLAYER_NAME_VARIANTS_SQL = r"""WITH s AS (SELECT player_id, count(DISTINCT player_name) AS stat_names
+           FROM play_stats WHERE player_id IS NOT NULL GROUP BY player_id),
+n AS (SELECT DISTINCT trim(gsis_id) AS pid, full_name FROM rosters WHERE gsis_id IS NOT NULL AND full_name IS NOT NULL),
+r AS (SELECT pid, count(DISTINCT full_name) AS roster_names,
+        count(DISTINCT nfc_normalize(lower(regexp_replace(trim(full_name), '\s+', ' ', 'g')))) AS normalized_roster_names
+      FROM n GROUP BY pid)
+SELECT s.player_id, s.stat_names, coalesce(r.roster_names, 0) AS roster_names,
+  coalesce(r.normalized_roster_names, 0) AS normalized_roster_names
+FROM s LEFT JOIN r ON r.pid = CAST(s.player_id AS VARCHAR)
+WHERE s.stat_names > 1 OR coalesce(r.roster_names, 0) > 1"""
