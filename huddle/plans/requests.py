@@ -9,6 +9,8 @@ work. Each request then gets its manifest rows by a join.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,23 +66,27 @@ def run_requests(requests: DataFrame, lines: DataFrame, rosters: DataFrame, game
     # One small row per (kind, type): the seasons any of its requests asked for.
     groups = (per_request.groupBy("kind", "season_type")
               .agg(F.array_sort(F.collect_set("season")).alias("seasons")).collect())
-    manifests = []
-    for g in groups:
+    spark = requests.sparkSession
+
+    def run_group(g) -> list:
         seasons = list(g["seasons"])
         data = _export_data(g["kind"], g["season_type"], seasons, lines, rosters, games)
         res = export_seasons(data, out_dir, g["kind"], min(seasons), max(seasons), g["season_type"],
                              only=seasons)
-        manifests.append(res.manifest.select(
-            F.lit(g["kind"]).alias("kind"), F.lit(g["season_type"]).cast("string").alias("season_type"),
-            "season", "status", "n_rows", "file_name").checkpoint())
-    if not manifests:
+        # One manifest row per requested season: a short list.
+        return [(g["kind"], g["season_type"], r["season"], r["status"], r["n_rows"], r["file_name"])
+                for r in res.manifest.collect()]
+
+    # The groups write different outputs, so their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(groups), 4))) as pool:
+        done_rows = [row for rows in pool.map(run_group, groups) for row in rows]
+    if not done_rows:
         empty = per_request.select("request_id", "season", F.lit(None).cast("string").alias("status"),
                                    F.lit(None).cast("bigint").alias("n_rows"),
                                    F.lit(None).cast("string").alias("file_name")).limit(0)
         return empty, checked
-    done = manifests[0]
-    for m in manifests[1:]:
-        done = done.unionByName(m)
+    done = spark.createDataFrame(
+        done_rows, "kind STRING, season_type STRING, season INT, status STRING, n_rows BIGINT, file_name STRING")
     key = ((per_request["kind"] == done["kind"]) & (per_request["season"] == done["season"]) &
            per_request["season_type"].eqNullSafe(done["season_type"]))
     out = per_request.join(done, key, "left").select(
