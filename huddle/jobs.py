@@ -469,3 +469,15 @@ def live_team_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def windowed_lines_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     from huddle.streaming.lines import windowed_line_counts
     return windowed_line_counts(spark, data_dir, work_dir(spark, "hourly-lines"), glob="play_stats.parquet")
+
+
+def player_week_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unfilled per-player weekly statistics, the aggregate under the weekly export."""
+    return L.player_week_stats(_current(spark, data_dir))
+
+
+def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest of a whole-history season export: status, rows and output name per season."""
+    out = work_dir(spark, "manifest")
+    res = X.season_stats_export(tables.play_stats(spark, data_dir), out, ALL_SEASONS, "REG+POST")
+    return res.manifest.select("season", "status", "n_rows", "file_name", "error")

@@ -360,3 +360,26 @@ UNION ALL
 SELECT 'roster', season, count(*) FROM rosters GROUP BY season
 UNION ALL
 SELECT 'schedule', season, count(DISTINCT game_id) FROM games GROUP BY season"""
+
+
+def player_week_stats(current: DataFrame) -> DataFrame:
+    """Unfilled per-player statistics per season, week and season type."""
+    return (current.where(F.col("player_id").isNotNull())
+            .groupBy("season", "week", "season_type", "player_id")
+            .agg(*player_measures()[1:]))
+
+
+# Reference SQL: unfilled per-player weekly statistics.
+PLAYER_WEEK_STATS_SQL = f"""WITH {CURRENT_LINES_CTE}
+SELECT season, week, season_type, player_id,
+  sum(CASE WHEN stat_role = 'passer' THEN yards END)::BIGINT AS passing_yards,
+  sum(CASE WHEN stat_role = 'rusher' THEN yards END)::BIGINT AS rushing_yards,
+  sum(CASE WHEN stat_role = 'receiver' THEN yards END)::BIGINT AS receiving_yards,
+  sum(return_yards)::BIGINT AS return_yards,
+  sum(touchdown)::BIGINT AS touchdowns,
+  sum(CASE WHEN NOT isnan(epa) THEN epa END) AS epa
+FROM cur WHERE player_id IS NOT NULL
+GROUP BY season, week, season_type, player_id"""
+
+# Reference SQL: manifest of the whole-history season export with both types.
+EXPORT_MANIFEST_SQL = SEASON_EXPORT_RESUME_SQL

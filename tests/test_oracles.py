@@ -37,6 +37,8 @@ CASES = {
     "jersey_conflicts": R.JERSEY_CONFLICTS_SQL,
     "players_missing_from_roster": R.PLAYERS_MISSING_FROM_ROSTER_SQL,
     "zero_fill": L.ZERO_FILL_SQL,
+    "player_week_stats": L.PLAYER_WEEK_STATS_SQL,
+    "export_manifest": L.EXPORT_MANIFEST_SQL,
     "season_refresh": L.SEASON_REFRESH_SQL,
     "season_export_resume": L.SEASON_EXPORT_RESUME_SQL,
     "play_stats_ingest": L.CURRENT_VALID_LINES_SQL,
