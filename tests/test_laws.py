@@ -282,3 +282,35 @@ def test_output_inventory_bytes(spark, scratch):
     size = sum(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder) if f.endswith(".csv"))
     inv = X.output_inventory(spark, scratch).collect()
     assert [(r["file_name"], r["size_mb"]) for r in inv] == [("season_data_2022_REG.csv", round(size / 1048576, 2))]
+
+
+def test_touchdown_streaks_across_chunks(spark):
+    import random
+
+    from huddle.operators.analytics import touchdown_streaks
+
+    # Made-up game logs: one player with far more games than the rest, so their games span many chunks.
+    rng = random.Random(1)
+    rows = []
+    for p in range(1, 30):
+        n = 20000 if p == 1 else rng.choice([1, 3, 10, 200])
+        for g in range(n):
+            rows.append((p, 1000 + g * 3 + rng.randint(0, 1), 1 if rng.random() < 0.8 else 0))
+    df = spark.createDataFrame(rows, "player_id BIGINT, game_id BIGINT, touchdowns BIGINT")
+    by = defaultdict(list)
+    for p, g, t in rows:
+        by[p].append((g, t))
+    expected = {}
+    for p, games in by.items():
+        best = cur = None
+        for g, t in sorted(games):
+            if t:
+                cur = [cur[0] + 1, cur[1], g] if cur else [1, g, g]
+                if best is None or cur[0] > best[0]:
+                    best = list(cur)
+            else:
+                cur = None
+        if best:
+            expected[p] = tuple(best)
+    got = {r[0]: tuple(r[1:]) for r in touchdown_streaks(df).collect()}
+    assert got == expected
