@@ -430,7 +430,7 @@ def _uniform(seed: int, *cols) -> F.Column:
 
 
 def stratified_line_sample(current: DataFrame, fraction: float = 0.01, seed: int = 42,
-                           buckets: int = 1000) -> DataFrame:
+                           buckets: int = 10000) -> DataFrame:
     """An exact-size reproducible sample of current lines from every stratum.
 
     Each line gets a hash-based uniform number ``u``. A stratum of ``n``
