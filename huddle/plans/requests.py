@@ -72,7 +72,7 @@ def run_requests(requests: DataFrame, lines: DataFrame, rosters: DataFrame, game
         seasons = list(g["seasons"])
         data = _export_data(g["kind"], g["season_type"], seasons, lines, rosters, games)
         res = export_seasons(data, out_dir, g["kind"], min(seasons), max(seasons), g["season_type"],
-                             only=seasons)
+                             only=seasons, materialize=g["kind"] != "roster")
         # One manifest row per requested season: a short list.
         return [(g["kind"], g["season_type"], r["season"], r["status"], r["n_rows"], r["file_name"])
                 for r in res.manifest.collect()]
