@@ -255,9 +255,12 @@ def touchdown_streaks(game_logs: DataFrame) -> DataFrame:
     stitched per player in one small group whose size is bounded by the
     number of chunks, not by the number of games.
     """
+    # Chunk numbers come from the partitioning, so they are fixed once by a checkpoint and
+    # every branch below reads the same chunks.
     scored = (game_logs.select("player_id", "game_id", (F.col("touchdowns") >= 1).alias("_td"))
               .repartitionByRange("player_id", "game_id")
-              .withColumn("_chunk", F.spark_partition_id()))
+              .withColumn("_chunk", F.spark_partition_id())
+              .checkpoint())
     extent = scored.groupBy("player_id", "_chunk").agg(
         F.min("game_id").alias("first_game"), F.max("game_id").alias("last_game"))
     w_all = Window.partitionBy("player_id", "_chunk").orderBy("game_id")

@@ -117,7 +117,8 @@ def similar_players(season_stats: DataFrame, top: int = 5, min_games: int = 4,
         "season", "player_id", *[F.col(c).cast("double").alias(c) for c in PROFILE])
     norm = F.sqrt(sum(F.col(c) * F.col(c) for c in PROFILE))
     unit = (vec.withColumn("_norm", norm).where(F.col("_norm") > 0)
-            .select("season", "player_id", *[(F.col(c) / F.col("_norm")).alias(f"u_{c}") for c in PROFILE]))
+            .select("season", "player_id", *[(F.col(c) / F.col("_norm")).alias(f"u_{c}") for c in PROFILE])
+            .checkpoint())
     sizes = unit.groupBy("season").agg(F.count(F.lit(1)).alias("_n"))
     nblocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int")
     blocked = (unit.join(sizes, "season")
