@@ -48,8 +48,12 @@ def game_outcome_model(played: DataFrame, last_train_season: int = 2023,
         VectorAssembler(inputCols=feats, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
     ])
-    model = pipe.fit(data.where(F.col("season") <= last_train_season))
-    scored = model.transform(data.where(F.col("season").isin(*predict_seasons)))
+    train = data.where(F.col("season") <= last_train_season)
+    target = data.where(F.col("season").isin(*predict_seasons))
+    if train.isEmpty():
+        # Without a season to learn from, every game gets an even chance.
+        return target.select("game_id", F.lit(0.5).alias("home_win_prob"))
+    scored = pipe.fit(train).transform(target)
     return scored.select("game_id", vector_to_array("probability")[1].alias("home_win_prob"))
 
 
@@ -89,11 +93,13 @@ def next_week_points_model(weekly_points: DataFrame, last_train_season: int = 20
         return pipe.fit(data.where(F.col("season") <= upto))
 
     holdout = data.where(F.col("season") == last_train_season)
-    check = fit(last_train_season - 1).transform(holdout).agg(
-        F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("model"),
-        F.avg(F.abs(F.col("avg_ppr_4") - F.col("label"))).alias("base")).first()
     target = data.where(F.col("season") == predict_season)
-    use_model = check["model"] is not None and check["base"] is not None and check["model"] <= check["base"]
+    use_model = False
+    if not data.where(F.col("season") < last_train_season).isEmpty() and not holdout.isEmpty():
+        check = fit(last_train_season - 1).transform(holdout).agg(
+            F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("model"),
+            F.avg(F.abs(F.col("avg_ppr_4") - F.col("label"))).alias("base")).first()
+        use_model = check["model"] <= check["base"]
     if use_model:
         out = fit(last_train_season).transform(target).withColumn("projected_points", F.col("prediction"))
     else:

@@ -57,6 +57,8 @@ def player_profile_clusters(season_stats: DataFrame, k: int = 8, seed: int = 7,
 
     data, feats = standardized_per_game(season_stats)
     data = data.checkpoint()
+    if data.isEmpty():
+        return data.select("season", "player_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     vec = VectorAssembler(inputCols=feats, outputCol="features").transform(data)
     model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=50).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
