@@ -314,3 +314,17 @@ def test_touchdown_streaks_across_chunks(spark):
             expected[p] = tuple(best)
     got = {r[0]: tuple(r[1:]) for r in touchdown_streaks(df).collect()}
     assert got == expected
+
+
+def test_models_and_clusters_accept_empty_input(spark):
+    from huddle.operators.lines import fantasy_points_weekly
+    from huddle.operators.models import game_outcome_model, next_week_points_model
+    from huddle.operators.profiles import player_profile_clusters
+    from huddle.plans.export import SEASON_EXPORT_SCHEMA
+    from huddle.sources.tables import GAMES_SCHEMA, PLAY_STATS_SCHEMA
+    from huddle.operators.games import played_games
+
+    assert player_profile_clusters(spark.createDataFrame([], SEASON_EXPORT_SCHEMA)).count() == 0
+    assert game_outcome_model(played_games(spark.createDataFrame([], GAMES_SCHEMA))).count() == 0
+    lines = spark.createDataFrame([], PLAY_STATS_SCHEMA)
+    assert next_week_points_model(fantasy_points_weekly(lines)).count() == 0
