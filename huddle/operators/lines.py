@@ -316,15 +316,24 @@ FROM cur WHERE player_id IS NOT NULL AND season BETWEEN {lo} AND {hi} AND season
 GROUP BY season, player_id"""
 
 
-_NUMERIC_FILLED = ["game_id", "play_id", "qtr", "down", "ydstogo", "yardline_100", "player_id", "yards",
-                   "return_yards", "complete_pass", "touchdown", "interception", "fumble_lost", "sack"]
+_PLAY_STATS_ORDER = ["game_id", "play_id", "season", "week", "season_type", "play_ts", "qtr", "down", "ydstogo",
+                     "yardline_100", "team", "player_id", "player_name", "play_type", "stat_role", "yards",
+                     "return_yards", "complete_pass", "touchdown", "interception", "fumble_lost", "sack", "epa",
+                     "play_desc", "ingested_at"]
+_INTEGER_FILLED = {"game_id", "play_id", "qtr", "down", "ydstogo", "yardline_100", "player_id", "yards",
+                   "return_yards", "complete_pass", "touchdown", "interception", "fumble_lost", "sack"}
+
+
+def _filled_column_sql(c: str) -> str:
+    if c in _INTEGER_FILLED:
+        return f"coalesce({c}, 0) AS {c}"
+    if c == "epa":
+        return "CASE WHEN isnan(epa) THEN 0.0 ELSE coalesce(epa, 0.0) END AS epa"
+    return c
+
 
 # Reference SQL: every stat line with unprotected numeric columns zero-filled.
-ZERO_FILL_SQL = ("SELECT " + ", ".join(
-    [f"coalesce({c}, 0) AS {c}" for c in _NUMERIC_FILLED]
-    + ["season", "week", "season_type", "play_ts", "team", "player_name", "play_type", "stat_role",
-       "play_desc", "ingested_at", "CASE WHEN isnan(epa) THEN 0.0 ELSE coalesce(epa, 0.0) END AS epa"])
-    + " FROM play_stats")
+ZERO_FILL_SQL = "SELECT " + ", ".join(_filled_column_sql(c) for c in _PLAY_STATS_ORDER) + " FROM play_stats"
 
 # Reference SQL: the season export of 2018 to 2025, regular season only.
 SEASON_REFRESH_SQL = season_stats_sql(("REG",), 2018, 2025)
@@ -382,4 +391,4 @@ FROM cur WHERE player_id IS NOT NULL
 GROUP BY season, week, season_type, player_id"""
 
 # Reference SQL: manifest of the whole-history season export with both types.
-EXPORT_MANIFEST_SQL = SEASON_EXPORT_RESUME_SQL
+EXPORT_MANIFEST_SQL = f"SELECT *, NULL::VARCHAR AS error FROM ({SEASON_EXPORT_RESUME_SQL})"

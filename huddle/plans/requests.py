@@ -120,5 +120,8 @@ v AS (SELECT *, kind IN ('season', 'weekly', 'roster', 'schedule') AND ok_s AND
                 AND b IS NOT NULL AND ok_t AS valid FROM q)
 SELECT request_id, kind, valid,
   CASE WHEN valid THEN least(a, b) END AS season_lo, CASE WHEN valid THEN greatest(a, b) END AS season_hi,
-  CASE WHEN valid AND kind IN ('season', 'weekly') THEN coalesce(t, 'REG') END AS season_type
+  CASE WHEN valid AND kind IN ('season', 'weekly') THEN coalesce(t, 'REG') END AS season_type,
+  CASE WHEN kind NOT IN ('season', 'weekly', 'roster', 'schedule') THEN 'unknown export kind'
+       WHEN NOT (ok_s AND a IS NOT NULL AND b IS NOT NULL) THEN '""" + SEASONS_ERROR + """'
+       WHEN NOT ok_t THEN '""" + SEASON_TYPE_ERROR + """' END AS error
 FROM v"""

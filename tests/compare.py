@@ -50,6 +50,7 @@ def normalized(rows):
 
 def assert_same(spark_df, data_dir: str, sql: str):
     cols, expected = duckdb_rows(data_dir, sql)
+    assert spark_df.columns == cols, f"columns {spark_df.columns} != {cols}"
     got_df = spark_df.select(*cols)
     got = [tuple(r) for r in got_df.collect()]
     a, b = normalized(got), normalized(expected)
