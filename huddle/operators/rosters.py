@@ -170,13 +170,16 @@ def id_nodes(rosters: DataFrame) -> DataFrame:
     return rosters.select(F.array_distinct(labels).alias("ids")).where(F.size("ids") > 0)
 
 
-def connected_ids(rosters: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_ids(rosters: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of the id graph by minimum-label propagation.
 
     Each roster row links its ids as a star around the row's smallest id, so
-    edges grow linearly with rows rather than with pairs. Labels move along
-    edges until no label changes; every few rounds the labels are
-    checkpointed so the plan stays short. Returns (node, label, size).
+    edges grow linearly with rows rather than with pairs. Every round moves
+    labels one step along the edges and then lets each node take its label's
+    label (pointer jumping), so long chains settle in a logarithmic number of
+    rounds. Labels are checkpointed every round, keeping plans short. The
+    fixed point gives each component its smallest id. Returns (node, label,
+    component_size).
     """
     rows = id_nodes(rosters)
     hub = F.array_min("ids")
@@ -189,13 +192,18 @@ def connected_ids(rosters: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         moved = (edges.join(labels.withColumnRenamed("node", "a"), "a")
                  .select(F.col("b").alias("node"), F.col("label")))
-        new = (labels.unionByName(moved).groupBy("node").agg(F.min("label").alias("label"))
-               .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
+        stepped = labels.unionByName(moved).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        up = stepped.select(F.col("node").alias("up_node"), F.col("label").alias("up_label"))
+        jumped = (stepped.join(up, F.col("label") == F.col("up_node"), "left")
+                  .select("node", F.least(F.col("label"), F.coalesce(F.col("up_label"), F.col("label"))).alias("label"))
+                  .checkpoint())
+        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
+        labels = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"id components did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label")
 

@@ -328,3 +328,23 @@ def test_models_and_clusters_accept_empty_input(spark):
     assert game_outcome_model(played_games(spark.createDataFrame([], GAMES_SCHEMA))).count() == 0
     lines = spark.createDataFrame([], PLAY_STATS_SCHEMA)
     assert next_week_points_model(fantasy_points_weekly(lines)).count() == 0
+
+
+def test_crosswalk_settles_long_chains(spark):
+    from huddle.operators.rosters import player_id_crosswalk
+    from huddle.sources.tables import ROSTERS_SCHEMA
+
+    # Made-up roster rows whose ids form one chain: g0 - e0 - g1 - e1 - ... - g300.
+    n = 300
+    names = ROSTERS_SCHEMA.fieldNames()
+
+    def row(gsis, espn):
+        values = {name: None for name in names}
+        values.update(season=2020, team="AAA", full_name="X", gsis_id=gsis, espn_id=espn)
+        return tuple(values[name] for name in names)
+
+    rows = [row(f"g{i:04d}", f"e{i:04d}") for i in range(n)] + [row(f"g{i + 1:04d}", f"e{i:04d}") for i in range(n)]
+    out = player_id_crosswalk(spark.createDataFrame(rows, ROSTERS_SCHEMA)).collect()
+    assert len(out) == 2 * n + 1
+    assert {r["person_key"] for r in out} == {"espn_id:e0000"}
+    assert {r["component_size"] for r in out} == {2 * n + 1}
