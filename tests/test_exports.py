@@ -158,3 +158,20 @@ def test_request_validation_rules(spark):
     assert (got[3]["valid"], got[3]["season_lo"], got[3]["season_type"]) == (True, 2010, None)
     for rid in (4, 5, 6, 7, 8, 9):
         assert got[rid]["valid"] is False and got[rid]["error"] and got[rid]["season_lo"] is None
+
+
+def test_roster_export_without_a_column_writes_nothing(spark, sf001, scratch):
+    from huddle.operators.rosters import MissingColumnsError
+
+    rosters = tables.rosters(spark, sf001).drop("esb_id")
+    with pytest.raises(MissingColumnsError):
+        X.roster_export(rosters, scratch, "1999:2025")
+    assert not os.path.exists(os.path.join(scratch, "roster_data"))
+
+
+def test_roster_and_schedule_exports_name_outputs_by_season(spark, sf001, scratch):
+    X.roster_export(tables.rosters(spark, sf001), scratch, "2019:2020")
+    X.schedule_export(tables.games(spark, sf001), scratch, "2020:2019")
+    assert _outputs(X.kind_folder(scratch, "roster")) == ["roster_data_2019.csv", "roster_data_2020.csv"]
+    names = _outputs(X.kind_folder(scratch, "schedule"))
+    assert set(names) <= {"schedule_data_2019.csv", "schedule_data_2020.csv"} and names
