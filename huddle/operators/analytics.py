@@ -379,18 +379,23 @@ def player_debuts(game_logs: DataFrame, rosters: DataFrame) -> DataFrame:
 
 
 def weekly_season_reconcile(weekly: DataFrame, season: DataFrame) -> DataFrame:
-    """Weekly sums against season values for every player, season and measure."""
-    wk = weekly.groupBy("season", "player_id").agg(
-        *[F.sum(m).cast("bigint").alias(m) for m in RECONCILE_MEASURES])
-    a = wk.select("season", "player_id", _stack(RECONCILE_MEASURES, "measure", "weekly_total").alias("w"))
-    a = a.select("season", "player_id", "w.measure", "w.weekly_total")
-    b = season.select("season", "player_id", _stack(RECONCILE_MEASURES, "measure", "season_total").alias("s"))
-    b = b.select("season", "player_id", "s.measure", "s.season_total")
-    j = a.join(b, ["season", "player_id", "measure"], "full")
-    wt = F.coalesce("weekly_total", F.lit(0)).cast("bigint")
-    st = F.coalesce("season_total", F.lit(0)).cast("bigint")
-    return j.select("season", "player_id", "measure", wt.alias("weekly_total"), st.alias("season_total"),
-                    (wt == st).alias("matches"))
+    """Weekly sums against season values for every player, season and measure.
+
+    Both sides are turned into (season, player, measure, value) rows, stacked
+    and summed in one aggregation, so no join is needed and partial sums are
+    combined before the shuffle.
+    """
+    def long(df: DataFrame, side: str) -> DataFrame:
+        rows = df.select("season", "player_id", _stack(RECONCILE_MEASURES, "measure", "value").alias("m"))
+        return rows.select("season", "player_id", "m.measure",
+                           (F.col("m.value") if side == "w" else F.lit(None).cast("bigint")).alias("w"),
+                           (F.col("m.value") if side == "s" else F.lit(None).cast("bigint")).alias("s"))
+
+    both = long(weekly, "w").unionByName(long(season, "s"))
+    sums = both.groupBy("season", "player_id", "measure").agg(
+        F.coalesce(F.sum("w"), F.lit(0)).cast("bigint").alias("weekly_total"),
+        F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("season_total"))
+    return sums.withColumn("matches", F.col("weekly_total") == F.col("season_total"))
 
 
 def play_text_search(lines: DataFrame, phrase: str = "replay official") -> DataFrame:
