@@ -348,3 +348,37 @@ def test_crosswalk_settles_long_chains(spark):
     assert len(out) == 2 * n + 1
     assert {r["person_key"] for r in out} == {"espn_id:e0000"}
     assert {r["component_size"] for r in out} == {2 * n + 1}
+
+
+def test_game_logs_and_running_totals_sum_to_season(spark, sf001):
+    season = {(r["season"], r["player_id"]): r for r in _stats_rows(spark, sf001)}
+    logs = defaultdict(lambda: defaultdict(int))
+    for r in jobs.player_game_logs(spark, sf001).collect():
+        for c in ("passing_yards", "rushing_yards", "receiving_yards", "return_yards", "touchdowns"):
+            logs[(r["season"], r["player_id"])][c] += r[c]
+    assert set(logs) == set(season)
+    for k, sums in logs.items():
+        for c, v in sums.items():
+            assert v == season[k][c]
+    last = {}
+    for r in jobs.season_to_date_totals(spark, sf001).collect():
+        k = (r["season"], r["player_id"])
+        if k not in last or r["week"] > last[k]["week"]:
+            last[k] = r
+    for k, r in last.items():
+        s = season[k]
+        assert r["ytd_scrimmage_yards"] == s["rushing_yards"] + s["receiving_yards"]
+        assert r["ytd_touchdowns"] == s["touchdowns"]
+
+
+def test_running_standings_end_at_team_standings(spark, sf001):
+    final = {}
+    for r in jobs.running_standings(spark, sf001).collect():
+        k = (r["season"], r["team"])
+        if k not in final or r["week"] > final[k]["week"]:
+            final[k] = r
+    standings = {(r["season"], r["team"]): r for r in jobs.team_standings(spark, sf001).collect()}
+    assert set(final) == set(standings)
+    for k, r in final.items():
+        s = standings[k]
+        assert (r["games"], r["wins"], r["losses"], r["ties"]) == (s["games"], s["wins"], s["losses"], s["ties"])
