@@ -382,3 +382,21 @@ def test_running_standings_end_at_team_standings(spark, sf001):
     for k, r in final.items():
         s = standings[k]
         assert (r["games"], r["wins"], r["losses"], r["ties"]) == (s["games"], s["wins"], s["losses"], s["ties"])
+
+
+def test_filter_laws(spark, sf001):
+    from huddle.operators.lines import season_type_rows, seasons_between
+
+    lines = tables.play_stats(spark, sf001)
+    reg, post = season_type_rows(lines, "REG"), season_type_rows(lines, "POST")
+    both = season_type_rows(lines, "REG+POST")
+    assert reg.count() + post.count() == both.count()
+    assert both.exceptAll(reg.unionByName(post)).count() == 0
+    forward, backward = seasons_between(lines, 2004, 2010), seasons_between(lines, 2010, 2004)
+    assert forward.exceptAll(backward).count() == 0 and forward.count() == backward.count()
+    years = None
+    for y in range(2004, 2011):
+        one = seasons_between(lines, y, y)
+        years = one if years is None else years.unionByName(one)
+    assert years.count() == forward.count() and forward.exceptAll(years).count() == 0
+    assert seasons_between(lines, 1990, 1995).count() == 0
