@@ -36,7 +36,8 @@ from huddle.session import join_path, work_dir
 
 MIN_SIMILARITY = 75  # percent
 REACH = (100 - MIN_SIMILARITY) / 100
-COUNTERS = 1 << 20
+COUNTERS = 1 << 22
+MAX_BROADCAST_IDS = 1_000_000
 COUNTER_PARTS = 64
 
 
@@ -55,27 +56,28 @@ def shingle_counters(docs: DataFrame) -> Broadcast:
     width = COUNTERS // COUNTER_PARTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, dtype=np.int64)
+        total = np.zeros(COUNTERS, dtype=np.uint32)
         for batch in batches:
             for text in batch.column(0).cast(pa.binary()).to_pylist():
                 words = word_hashes(text, fold_case=True)
                 bucket = ngram_hashes(words, 5) & np.uint64(COUNTERS - 1)
-                np.add.at(total, bucket.astype(np.int64), 1)
+                np.add.at(total, bucket.astype(np.int64), np.uint32(1))
         yield pa.record_batch([pa.array(range(COUNTER_PARTS), pa.int32()),
                                pa.array([part.tobytes() for part in total.reshape(-1, width)])], ["part", "counts"])
 
     def add(part: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(width, dtype=np.int64)
         for counts in part["counts"]:
-            total += np.frombuffer(counts, dtype=np.int64)
-        return pd.DataFrame({"part": part["part"].iloc[:1], "counts": [total.tobytes()]})
+            total += np.frombuffer(counts, dtype=np.uint32)
+        return pd.DataFrame({"part": part["part"].iloc[:1],
+                             "counts": [np.minimum(total, 0xFFFFFFFF).astype(np.uint32).tobytes()]})
 
     kind = "part int, counts binary"
     parts = docs.select("text").where("text is not null").mapInArrow(count, kind).groupBy("part").applyInPandas(add, kind)
-    found = {row["part"]: np.frombuffer(row["counts"], dtype=np.int64) for row in parts.collect()}
-    empty = np.zeros(width, dtype=np.int64)
+    found = {row["part"]: np.frombuffer(row["counts"], dtype=np.uint32) for row in parts.collect()}
+    empty = np.zeros(width, dtype=np.uint32)
     counts = np.concatenate([found.get(part, empty) for part in range(COUNTER_PARTS)])
-    return docs.sparkSession.sparkContext.broadcast(np.minimum(counts, 0xFFFFFFFF).astype(np.uint32))
+    return docs.sparkSession.sparkContext.broadcast(counts)
 
 
 def rare_shingles(found: np.ndarray, counters: np.ndarray) -> np.ndarray:
@@ -120,8 +122,18 @@ def meetings(docs: DataFrame) -> DataFrame:
     return met.where("shingle is null or pivot <> others").drop("others")
 
 
-def distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Texts of the documents in ``pairs``; their ids are broadcast unless there are very many."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    return _stored(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared-texts")
+
+
+def distances(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with the exact distance, where it is at most twice the reach."""
+    pairs = _stored(pairs.select("a", "b"), "compared-pairs")
+    texts = _texts_of(pairs, docs)
+
     @F.arrow_udf("double")
     def distance(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
@@ -139,8 +151,13 @@ def distances(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", distance("text_a", "text_b").alias("distance")).where(F.col("distance") <= 2 * REACH)
 
 
-def _sizes_allow(one: Column, other: Column) -> Column:
-    return 100 * F.least(one, other) >= MIN_SIMILARITY * F.greatest(one, other)
+def least_shared(one: Column, other: Column) -> Column:
+    """How many of their rarest shingles two similar documents of these set sizes must share.
+
+    Similar sets share 3/7 of their summed size. What lies behind the rarest
+    shingles of the document whose rarest end first adds less than 3/4 of its size.
+    """
+    return 3 * (one + other) / 7 - F.ceil(0.75 * F.greatest(one, other)) + 1
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -155,12 +172,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     met = _stored(meetings(docs.where("doc_id is not null")), "shingle-meetings")
     documents = met.where("shingle is null").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     met = met.where("shingle is not null")
-    texts = _stored(docs.select("doc_id", "text").dropDuplicates(["doc_id"]).join(
-        met.select("doc_id").distinct(), "doc_id", "left_semi"), "meeting-texts")
-
-    # 1. One pivot for each document.
-    first = met.where("doc_id <> pivot").groupBy("doc_id").agg(F.mode("pivot", True).alias("b"))
-    near = _stored(distances(first.withColumnRenamed("doc_id", "a"), texts), "pivot-distances")
+    docs = docs.select("doc_id", "text")
+
+    # 1. One pivot for each document that shares a good part of its rarest shingles with one.
+    first = met.where("doc_id <> pivot").groupBy("doc_id", "pivot").agg(
+        F.count("*").alias("shared"), F.first("n_shingles").alias("n"))
+    first = first.where(40 * F.col("shared") >= F.col("n")).groupBy(F.col("doc_id").alias("a")).agg(
+        F.max(F.struct("shared", "pivot")).alias("best")).select("a", F.col("best.pivot").alias("b"))
+    near = _stored(distances(first, docs), "pivot-distances")
     links = near.where(F.col("distance") <= REACH)
     groups = connected_components(links, "a", "b")
 
@@ -169,18 +188,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return rows.join(groups.select(F.col("node").alias(node), F.col("component").alias("_of")), node, "left"
                          ).withColumn(name, F.coalesce("_of", node)).drop("_of")
 
-    center = links.select(F.col("a").alias("doc_id"), F.col("b").alias("center"))
-    placed = grouped(met.drop("pivot"), "doc_id", "group").join(center, "doc_id", "left").withColumn(
-        "center", F.coalesce("center", "doc_id"))
+    center = links.select(F.col("a").alias("doc_id"), F.col("b").alias("center"), "distance")
+    placed = grouped(met.drop("pivot"), "doc_id", "group").join(center, "doc_id", "left")
+    # Equal sets meet the same documents, so their pivot stands for them.
+    placed = placed.where("distance is null or distance > 0").withColumn("center", F.coalesce("center", "doc_id"))
     mixed = placed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
     placed = _stored(placed.join(mixed.where("low <> high").select("shingle"), "shingle"), "unsettled-meetings")
     regions = placed.groupBy("shingle", F.col("center").alias("b"), F.col("group").alias("group_b")).agg(
         F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    size = F.col("n_shingles")
-    fits = (100 * size >= MIN_SIMILARITY * F.col("least")) & (100 * F.col("most") >= MIN_SIMILARITY * size)
+    size, least, most = F.col("n_shingles"), F.col("least"), F.col("most")
+    fits = (100 * size >= MIN_SIMILARITY * least) & (100 * most >= MIN_SIMILARITY * size)
     across = placed.join(regions, "shingle").where((F.col("group") != F.col("group_b")) & fits)
-    across = across.select(F.col("doc_id").alias("a"), "b").distinct()
-    more = _stored(distances(across.join(near.select("a", "b"), ["a", "b"], "left_anti"), texts), "region-distances")
+    across = across.groupBy(F.col("doc_id").alias("a"), "b").agg(
+        F.count("*").alias("shared"), F.first("n_shingles").alias("n_shingles"),
+        F.min("least").alias("least"), F.max("most").alias("most"))
+    across = across.where(F.col("shared") >= F.least(least_shared(size, least), least_shared(size, most)) - 1e-6)
+    more = _stored(distances(across.join(near.select("a", "b"), ["a", "b"], "left_anti"), docs), "region-distances")
     more = more.unionByName(near.where(F.col("distance") > REACH))
     links = links.unionByName(more.where(F.col("distance") <= REACH))
     groups = connected_components(links, "a", "b")
@@ -192,7 +215,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         (F.col("distance") - F.col("inner") <= REACH + 1e-9) & (F.col("a") != F.col("member")))
     window = grouped(grouped(window.select("a", F.col("member").alias("b")), "a", "group_a"), "b", "group_b")
     window = window.where("group_a <> group_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    last = distances(window.distinct(), texts).where(F.col("distance") <= REACH)
+    last = distances(window.distinct(), docs).where(F.col("distance") <= REACH)
     groups = connected_components(links.unionByName(last), "a", "b")
     return grouped(documents, "doc_id", "component_id").select("doc_id", "n_shingles", "component_id")
 
