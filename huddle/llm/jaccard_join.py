@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from huddle.functions.components import connected_components
-from huddle.llm.text_hashes import ngram_hashes, shingle_set, word_hashes
+from huddle.llm.text_hashes import ngram_hashes, shingle_set, utf8, word_hashes
 from huddle.session import join_path, work_dir
 
 MIN_SIMILARITY = 75  # percent
@@ -58,7 +58,7 @@ def shingle_counters(docs: DataFrame) -> Broadcast:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, dtype=np.uint32)
         for batch in batches:
-            for text in batch.column(0).cast(pa.binary()).to_pylist():
+            for text in utf8(batch.column(0)):
                 words = word_hashes(text, fold_case=True)
                 bucket = ngram_hashes(words, 5) & np.uint64(COUNTERS - 1)
                 np.add.at(total, bucket.astype(np.int64), np.uint32(1))
@@ -96,9 +96,9 @@ def meetings(docs: DataFrame) -> DataFrame:
     counters = shingle_counters(docs)
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
             keys, sizes, found = [], [], []
-            for text in batch.column(1).cast(pa.binary()).to_pylist():
+            for text in utf8(batch.column(1)):
                 shingles = shingle_set(text)
                 keys.append(rare_shingles(shingles, counters.value) if len(shingles) else shingles)
                 sizes.append(len(shingles))
@@ -137,7 +137,7 @@ def distances(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     @F.arrow_udf("double")
     def distance(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
-        for one, other in zip(left.cast(pa.binary()).to_pylist(), right.cast(pa.binary()).to_pylist()):
+        for one, other in zip(utf8(left), utf8(right)):
             a, b = shingle_set(one), shingle_set(other)
             shared = len(np.intersect1d(a, b, assume_unique=True))
             union = len(a) + len(b) - shared

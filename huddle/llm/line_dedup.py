@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.llm.text_hashes import mix
+from huddle.llm.text_hashes import mix, utf8
 from huddle.session import join_path, work_dir
 
 ROLLING_LINES = 2
@@ -48,9 +48,9 @@ def passages(docs: DataFrame) -> DataFrame:
     """(doc_id, place, digest, chunk): the chunks of every text that may be removed."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
             rows, places, chunks = [], [], []
-            for row, text in enumerate(batch.column(1).cast(pa.binary()).to_pylist()):
+            for row, text in enumerate(utf8(batch.column(1))):
                 for place, chunk in enumerate(cut_chunks(text)):
                     if is_passage(chunk):
                         rows.append(row)
@@ -86,7 +86,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     @F.arrow_udf("string")
     def rest(text: pa.Array, places: pa.Array) -> pa.Array:
         out = []
-        for whole, gone in zip(text.cast(pa.binary()).to_pylist(), places.to_pylist()):
+        for whole, gone in zip(utf8(text), places.to_pylist()):
             if whole is not None and gone:
                 gone = set(gone)
                 whole = b"".join(chunk for place, chunk in enumerate(cut_chunks(whole)) if place not in gone)

@@ -17,6 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from huddle.llm.text_hashes import utf8
+
 BUCKETS = 1 << 18
 ROWS_PER_SHARD = 5_000
 MAX_TRAINING_ROWS = 40_000
@@ -102,7 +104,7 @@ def vectors(docs: DataFrame, sample: DataFrame, id_col: str, text_col: str,
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sparse_vector(features(t)) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+            found = [sparse_vector(features(t)) for t in utf8(batch.column("text"))]
             yield pa.record_batch([
                 batch.column("id"), batch.column("label"),
                 pa.array([i.astype(np.int32) for i, _ in found], pa.list_(pa.int32())),

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.llm.placing import with_running_totals
-from huddle.llm.text_hashes import is_space, mix as mix_bits
+from huddle.llm.text_hashes import is_space, mix as mix_bits, utf8
 from huddle.session import join_path
 
 BLOCK_WORDS = 256
@@ -177,7 +177,7 @@ class Mix:
 
         @F.arrow_udf("array<string>")
         def cut(text: pa.Array, before: pa.Array) -> pa.Array:
-            rows = zip(text.cast(pa.binary()).to_pylist(), before.to_pylist())
+            rows = zip(utf8(text), before.to_pylist())
             return pa.array([[p.decode() for p in cut_words(t, b % words, words)] for t, b in rows],
                             pa.list_(pa.string()))
 

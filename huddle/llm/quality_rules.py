@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.llm import linear
-from huddle.llm.text_hashes import blocks, char_trigrams, ngram_hashes, word_hashes
+from huddle.llm.text_hashes import blocks, char_trigrams, ngram_hashes, utf8, word_hashes
 from huddle.session import join_path
 
 MIN_WORDS = 10
@@ -126,7 +126,7 @@ def apply(docs: DataFrame, model: linear.LinearModel, calibration: tuple[float,
         for batch in batches:
             found = np.zeros((batch.num_rows, len(names)), dtype=np.int64)
             logits = np.zeros(batch.num_rows)
-            for row, text in enumerate(batch.column(1).cast(pa.binary()).to_pylist()):
+            for row, text in enumerate(utf8(batch.column(1))):
                 words = word_hashes(text)
                 found[row] = measures(text, words)
                 logits[row] = linear.logit(shared.value, word_and_char_ngrams(text, words))

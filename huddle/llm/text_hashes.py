@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
 _PLACE = 0x9E3779B97F4A7C15 | 1
@@ -40,6 +41,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+def utf8(texts: pa.Array) -> Iterator[bytes | None]:
+    """The column's texts as bytes, one at a time, so that a batch is never held twice."""
+    for text in texts.cast(pa.binary()):
+        yield text.as_py()
+
+
 def is_space(text: bytes) -> np.ndarray:
     """Which bytes of the text are white space."""
     return _IS_SPACE[np.frombuffer(text, dtype=np.uint8)]
