@@ -36,7 +36,7 @@ from huddle.session import join_path, work_dir
 
 MIN_SIMILARITY = 75  # percent
 REACH = (100 - MIN_SIMILARITY) / 100
-COUNTERS = 1 << 22
+COUNTERS = 1 << 21
 MAX_BROADCAST_IDS = 1_000_000
 COUNTER_PARTS = 64
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17
 _PLACE = 0x9E3779B97F4A7C15 | 1
 _UNPLACE = pow(_PLACE, -1, 1 << 64)
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
