@@ -103,7 +103,7 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs (doc_id, item_id, similarity, first_word) of documents and the items they contain.
 
-    One row per pair, with the best window. Null and empty texts contain
+    One row per pair, with the most similar of the windows compared. Null and empty texts contain
     nothing; repeated rows of either table give one result. The benchmark is
     broadcast, in several rounds over the documents if it has more than
     ``MAX_BROADCAST_SHINGLES`` shingles.

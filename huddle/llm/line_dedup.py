@@ -34,7 +34,11 @@ def cut_chunks(text: bytes) -> list[bytes]:
     for back in range(1, ROLLING_LINES):
         rolling[back:] += hashes[:-back] * np.uint64(2 * back + 1)
     ends = np.flatnonzero(mix(rolling) % np.uint64(LINES_PER_CHUNK) == 0) + 1
-    cuts = [0, *(int(e) for e in ends if e < len(lines)), len(lines)]
+    cuts = [0]
+    for end in ends.tolist():
+        if cuts[-1] + MIN_LINES <= end < len(lines):
+            cuts.append(end)
+    cuts.append(len(lines))
     return [b"".join(lines[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b]
 
 
