@@ -23,8 +23,9 @@ SEASON_TYPES = ("REG", "POST", "REG+POST")
 STATS_KINDS = ("season", "weekly")
 EXPORT_KINDS = ("season", "weekly", "roster", "schedule")
 
-# One year, or two years around one colon; spaces allowed around each year.
-SEASONS_PATTERN = r"^ *([0-9]+) *(?:: *([0-9]+) *)?$"
+# One year, or two years around one colon; spaces allowed around each year. The end is the
+# very end of the text, as ``$`` would let a line break follow.
+SEASONS_PATTERN = r"^ *([0-9]+) *(?:: *([0-9]+) *)?(?![\s\S])"
 _SEASONS_RE = re.compile(SEASONS_PATTERN)
 
 SEASONS_ERROR = "invalid seasons argument: use one year like 2025 or a range like 1999:2025"

@@ -25,6 +25,7 @@ from huddle.sources import tables
 
 # The whole history the feeds cover.
 ALL_SEASONS = "1999:2025"
+EVERY_SEASON = (-2**31, 2**31 - 1)
 
 
 def _job(fn):
@@ -296,7 +297,7 @@ def player_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 @_job
 def season_stats_with_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season statistics with the player's roster name, position and team."""
-    stats = L.season_stats(_current(spark, data_dir), 1999, 2025, "REG+POST")
+    stats = L.season_stats(_current(spark, data_dir), *EVERY_SEASON, "REG+POST")
     return R.season_stats_with_roster(stats, tables.rosters(spark, data_dir)).drop("birth_date")
 
 
@@ -304,15 +305,15 @@ def season_stats_with_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _season_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled season statistics of every season, both types together."""
-    return L.season_stats(_current(spark, data_dir), 1999, 2025, "REG+POST")
+    return L.season_stats(_current(spark, data_dir), *EVERY_SEASON, "REG+POST")
 
 
 def _season_reg(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.season_stats(_current(spark, data_dir), 1999, 2025, "REG")
+    return L.season_stats(_current(spark, data_dir), *EVERY_SEASON, "REG")
 
 
 def _weekly_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.weekly_stats(_current(spark, data_dir), 1999, 2025, "REG+POST")
+    return L.weekly_stats(_current(spark, data_dir), *EVERY_SEASON, "REG+POST")
 
 
 @_job
@@ -443,8 +444,8 @@ def player_debuts(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_season_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sums against season values, per player, season and measure."""
     current = _current(spark, data_dir)
-    return A.weekly_season_reconcile(L.weekly_stats(current, 1999, 2025, "REG+POST"),
-                                     L.season_stats(current, 1999, 2025, "REG+POST"))
+    return A.weekly_season_reconcile(L.weekly_stats(current, *EVERY_SEASON, "REG+POST"),
+                                     L.season_stats(current, *EVERY_SEASON, "REG+POST"))
 
 
 @_job

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,10 +88,12 @@ def weekly_consistency(current: DataFrame, min_weeks: int = 4) -> DataFrame:
     return (pts.groupBy("season", "player_id")
             .agg(F.count(F.lit(1)).alias("weeks"),
                  F.avg("points_ppr").alias("mean_points"),
+                 F.sum(F.round(F.col("points_ppr") * 100).cast("long")).alias("_hundredths"),
                  F.stddev_samp("points_ppr").alias("stddev_points"))
             .where(F.col("weeks") >= min_weeks)
-            .withColumn("cv", F.when(F.col("mean_points") != 0,
-                                     F.col("stddev_points") / F.col("mean_points"))))
+            .withColumn("cv", F.when(F.col("_hundredths") != 0,
+                                     F.col("stddev_points") / F.col("mean_points")))
+            .drop("_hundredths"))
 
 
 def stat_line_redeliveries(lines: DataFrame) -> DataFrame:
@@ -400,7 +404,7 @@ def weekly_season_reconcile(weekly: DataFrame, season: DataFrame) -> DataFrame:
 
 def play_text_search(lines: DataFrame, phrase: str = "replay official") -> DataFrame:
     """Plays whose description contains a phrase, ignoring case and spacing."""
-    needle = " ".join(phrase.lower().split())
+    needle = re.sub(r"\s+", " ", phrase.lower())
     text = F.regexp_replace(F.lower(F.col("play_desc")), r"\s+", " ")
     hits = lines.where(text.contains(F.lit(needle)))
     return (hits.groupBy("game_id", "play_id")

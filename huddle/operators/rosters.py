@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from huddle.functions.components import connected_components
 from huddle.functions.text import id_text, player_key, squeeze_name, strip_ws
 from huddle.sources.tables import ROSTER_EXPORT_COLUMNS
 
@@ -170,40 +171,18 @@ def id_nodes(rosters: DataFrame) -> DataFrame:
     return rosters.select(F.array_distinct(labels).alias("ids")).where(F.size("ids") > 0)
 
 
-def connected_ids(rosters: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Connected components of the id graph by minimum-label propagation.
+def connected_ids(rosters: DataFrame) -> DataFrame:
+    """Connected components of the id graph: (node, label, component_size).
 
     Each roster row links its ids as a star around the row's smallest id, so
-    edges grow linearly with rows rather than with pairs. Every round moves
-    labels one step along the edges and then lets each node take its label's
-    label (pointer jumping), so long chains settle in a logarithmic number of
-    rounds. Labels are checkpointed every round, keeping plans short. The
-    fixed point gives each component its smallest id. Returns (node, label,
-    component_size).
+    links grow linearly with rows rather than with pairs. The label is the
+    component's smallest id.
     """
     rows = id_nodes(rosters)
-    hub = F.array_min("ids")
-    edges = (rows.select(hub.alias("a"), F.explode("ids").alias("b"))
-             .where(F.col("a") != F.col("b")).distinct())
-    edges = (edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-             .distinct().checkpoint())
+    links = rows.select(F.array_min("ids").alias("a"), F.explode("ids").alias("b"))
     labels = (rows.select(F.explode("ids").alias("node")).distinct()
-              .withColumn("label", F.col("node")).checkpoint())
-    for _ in range(max_rounds):
-        moved = (edges.join(labels.withColumnRenamed("node", "a"), "a")
-                 .select(F.col("b").alias("node"), F.col("label")))
-        stepped = labels.unionByName(moved).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        up = stepped.select(F.col("node").alias("up_node"), F.col("label").alias("up_label"))
-        jumped = (stepped.join(up, F.col("label") == F.col("up_node"), "left")
-                  .select("node", F.least(F.col("label"), F.coalesce(F.col("up_label"), F.col("label"))).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"id components did not settle in {max_rounds} rounds")
+              .join(connected_components(links, "a", "b"), "node", "left")
+              .select("node", F.coalesce("component", "node").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label")
 

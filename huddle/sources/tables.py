@@ -138,11 +138,17 @@ def play_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "games")
+    """Schedule deliveries: the declared columns, then any others the feed has."""
+    path = table_path(data_dir, "games")
+    known = GAMES_SCHEMA.fieldNames()
+    added = [field for field in spark.read.parquet(path).schema.fields if field.name not in known]
+    return spark.read.schema(T.StructType([*GAMES_SCHEMA.fields, *added])).parquet(path)
 
 
 def rosters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "rosters")
+    """Roster rows; columns that the feed lacks are left out, so that jobs needing them fail."""
+    there = spark.read.parquet(table_path(data_dir, "rosters")).columns
+    return read_table(spark, data_dir, "rosters").select(*(c for c in ROSTERS_SCHEMA.fieldNames() if c in there))
 
 
 def teams(spark: SparkSession, data_dir: str) -> DataFrame:
