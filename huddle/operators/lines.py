@@ -24,19 +24,17 @@ def current_lines(lines: DataFrame) -> DataFrame:
     Rows equal in the line key and ``ingested_at`` are copies, so the first
     row by ``ingested_at`` descending is the current line.
 
-    The lines are hash-partitioned by (game_id, player_id): a subset of the
-    line key, and of the keys of the player-game, player-season and
-    player-week aggregates downstream, so those reuse this one shuffle instead
-    of each adding their own. A player's lines of one game are a bounded
-    group, so a player holding a large share of all lines is spread over
-    every game they played and does not skew the shuffle.
+    The lines are hash-partitioned by game, a subset of the line key and of the
+    keys of per-game aggregates and joins, which need no shuffle of their own.
+    A game's lines are a bounded group, so a player holding a large share of
+    all lines is spread over every game they played and does not skew it.
 
     ``season`` joins the window key: a game belongs to one season, so the
     groups are the same, and a later filter on seasons is then pushed below
     the window and down to the scan.
     """
     w = Window.partitionBy("season", *LINE_KEY).orderBy(F.col("ingested_at").desc())
-    return (lines.repartition("game_id", "player_id")
+    return (lines.repartition("game_id")
             .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn"))
 
 
