@@ -160,6 +160,16 @@ def least_shared(one: Column, other: Column) -> Column:
     return 3 * (one + other) / 7 - F.ceil(0.75 * F.greatest(one, other)) + 1
 
 
+def sharing_enough(pairs: DataFrame, met: DataFrame) -> DataFrame:
+    """The pairs (a, b) that share as many of their rarest shingles as similar documents must."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    rare = _stored(met.join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.collect_set("shingle").alias("rare"), F.first("n_shingles").alias("n")), "rare-shingles")
+    both = pairs.join(rare.toDF("a", "rare_a", "n_a"), "a").join(rare.toDF("b", "rare_b", "n_b"), "b")
+    shared = F.size(F.array_intersect("rare_a", "rare_b"))
+    return both.where(shared >= least_shared(F.col("n_a"), F.col("n_b")) - 1e-6).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
@@ -202,9 +212,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     across = across.groupBy(F.col("doc_id").alias("a"), "b").agg(
         F.count("*").alias("shared"), F.first("n_shingles").alias("n_shingles"),
         F.min("least").alias("least"), F.max("most").alias("most"))
-    across = across.where(F.col("shared") >= F.least(least_shared(size, least), least_shared(size, most)) - 1e-6)
+    across = _stored(across.where(F.col("shared") >= F.least(
+        least_shared(size, least), least_shared(size, most)) - 1e-6).select("a", "b"), "region-pairs")
     more = _stored(distances(across.join(near.select("a", "b"), ["a", "b"], "left_anti"), docs), "region-distances")
-    more = more.unionByName(near.where(F.col("distance") > REACH))
+    # Of the pairs measured before, only those whose region shares enough with the document can still link.
+    more = more.unionByName(near.where(F.col("distance") > REACH).join(across, ["a", "b"], "left_semi"))
     links = links.unionByName(more.where(F.col("distance") <= REACH))
     groups = connected_components(links, "a", "b")
 
@@ -215,7 +227,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         (F.col("distance") - F.col("inner") <= REACH + 1e-9) & (F.col("a") != F.col("member")))
     window = grouped(grouped(window.select("a", F.col("member").alias("b")), "a", "group_a"), "b", "group_b")
     window = window.where("group_a <> group_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    last = distances(window.distinct(), docs).where(F.col("distance") <= REACH)
+    last = distances(sharing_enough(window.distinct(), met), docs).where(F.col("distance") <= REACH)
     groups = connected_components(links.unionByName(last), "a", "b")
     return grouped(documents, "doc_id", "component_id").select("doc_id", "n_shingles", "component_id")
 
