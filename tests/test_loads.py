@@ -106,6 +106,26 @@ def test_incremental_refresh_equals_full_recompute(spark, sf001, scratch):
     assert _rows(final) == _rows(expected)
 
 
+def test_refresh_takes_lines_that_arrive_at_the_mark(spark, sf001, scratch):
+    lines = tables.play_stats(spark, sf001).where("player_id is not null")
+    last = lines.agg(F.max("ingested_at")).first()[0]
+    lines = lines.withColumn("ingested_at", F.lit(last))
+    store = os.path.join(scratch, "tied")
+    refresh_weekly(spark, lines.where("play_id % 2 = 0"), store)
+    final = refresh_weekly(spark, lines, store)
+    assert _rows(final) == _rows(weekly_stats(current_lines(lines), 1999, 2025, "REG+POST"))
+
+
+def test_roster_load_checks_every_file(spark, sf001, scratch):
+    whole, lacking = os.path.join(scratch, "whole"), os.path.join(scratch, "lacking")
+    rosters = spark.read.parquet(os.path.join(sf001, "rosters.parquet"))
+    rosters.write.parquet(whole)
+    rosters.drop("esb_id").write.parquet(lacking)
+    for paths in ([whole, lacking], [lacking, whole]):
+        with pytest.raises(MissingColumnsError):
+            ingest_rosters(spark, paths, os.path.join(scratch, "stored"))
+
+
 def test_stream_restart_neither_loses_nor_doubles(spark, sf001, scratch):
     raw = tables.play_stats(spark, sf001)
     src = os.path.join(scratch, "s")
