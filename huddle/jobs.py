@@ -604,35 +604,39 @@ def incremental_weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- streams ------------------------------------------------------------------
-# The stat-line file of the data folder is read as a stream source; new files
-# matching the same name in that folder would arrive as later batches.
+# The stat-line table of the data folder, a file or a folder of files, is the stream's source.
+
+def _line_feed(data_dir: str) -> str:
+    """The stat-line table as a pattern: a stream source can name a single file only that way."""
+    return join_path(data_dir, "{play_stats.parquet}")
+
 
 @_job
 def play_stats_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stat-line feed streamed into the current-lines table."""
     from huddle.streaming.lines import stream_ingest
-    return stream_ingest(spark, data_dir, work_dir(spark, "line-stream"), glob="play_stats.parquet")
+    return stream_ingest(spark, _line_feed(data_dir), work_dir(spark, "line-stream"))
 
 
 @_job
 def live_player_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-player weekly totals kept current while stat lines stream in."""
     from huddle.streaming.lines import live_player_week_totals as live
-    return live(spark, data_dir, work_dir(spark, "live-player-week"), glob="play_stats.parquet")
+    return live(spark, _line_feed(data_dir), work_dir(spark, "live-player-week"))
 
 
 @_job
 def live_team_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team box-score totals per game kept current while stat lines stream in."""
     from huddle.streaming.lines import live_team_game_totals as live
-    return live(spark, data_dir, work_dir(spark, "live-team-game"), glob="play_stats.parquet")
+    return live(spark, _line_feed(data_dir), work_dir(spark, "live-team-game"))
 
 
 @_job
 def windowed_lines_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stat lines per hour of play time, behind a six-hour watermark."""
     from huddle.streaming.lines import windowed_line_counts
-    return windowed_line_counts(spark, data_dir, work_dir(spark, "hourly-lines"), glob="play_stats.parquet")
+    return windowed_line_counts(spark, _line_feed(data_dir), work_dir(spark, "hourly-lines"))
 
 
 @_job

@@ -450,11 +450,12 @@ def stratified_line_sample(current: DataFrame, fraction: float = 0.01, seed: int
     ``u``. The cut is found without sorting a stratum: lines are counted per
     coarse ``u`` bucket (a small table), the bucket holding the k-th line is
     located by a running count, and only that one bucket's lines are ranked.
+    The lines are checkpointed, so they are scanned and deduplicated once.
     """
     strata = ["season", "season_type"]
     key = ["game_id", "play_id", "stat_role", "player_id"]
     rows = (current.withColumn("_u", _uniform(seed, *key))
-            .withColumn("_b", F.floor(F.col("_u") * buckets).cast("int")))
+            .withColumn("_b", F.floor(F.col("_u") * buckets).cast("int"))).checkpoint()
     counts = rows.groupBy(*strata, "_b").agg(F.count(F.lit(1)).alias("_c"))
     run = Window.partitionBy(*strata).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*strata)
@@ -463,13 +464,12 @@ def stratified_line_sample(current: DataFrame, fraction: float = 0.01, seed: int
            .withColumn("_k", F.greatest(F.lit(1), F.round(F.col("_n") * fraction).cast("bigint")))
            .where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_c") < F.col("_k")))
            .select(*strata, F.col("_b").alias("_cut_b"), (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_need")))
-    tagged = rows.join(cut, strata)
-    below = tagged.where(F.col("_b") < F.col("_cut_b"))
-    edge = tagged.where(F.col("_b") == F.col("_cut_b"))
-    w = Window.partitionBy(*strata).orderBy("_u", *key)
-    edge = edge.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_need")).drop("_r")
-    cols = current.columns
-    return below.select(*cols).unionByName(edge.select(*cols))
+    # One row per stratum, two strata per season: small however many lines there are.
+    near = rows.join(F.broadcast(cut), strata).where(F.col("_b") <= F.col("_cut_b"))
+    w = Window.partitionBy(*strata, "_b").orderBy("_u", *key)
+    kept = near.withColumn("_r", F.row_number().over(w)).where(
+        (F.col("_b") < F.col("_cut_b")) | (F.col("_r") <= F.col("_need")))
+    return kept.select(*current.columns)
 
 
 _CUR = """cur AS (

@@ -92,6 +92,21 @@ def weekly_stats(current: DataFrame, lo: int, hi: int, season_type: str) -> Data
     return zero_fill(stats)
 
 
+def player_game_sums(current: DataFrame) -> DataFrame:
+    """Unfilled measures per player and game, which add up to weekly and season statistics."""
+    return (current.where(F.col("player_id").isNotNull())
+            .groupBy("season", "week", "season_type", "player_id", "game_id").agg(*player_measures()[1:]))
+
+
+def stats_of_games(game_sums: DataFrame, kind: str, season_type: str) -> DataFrame:
+    """Zero-filled ``season`` or ``weekly`` statistics of a season type, from sums per game."""
+    rows = season_type_rows(game_sums, season_type)
+    sums = [F.sum(c).alias(c) for c in SEASON_MEASURES]
+    if kind == "weekly":
+        return zero_fill(rows.groupBy("season", "week", "season_type", "player_id").agg(*sums))
+    return zero_fill(rows.groupBy("season", "player_id").agg(F.count_distinct("game_id").alias("games"), *sums))
+
+
 def _filled_sum(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 

@@ -71,12 +71,17 @@ def points_features(weekly_points: DataFrame) -> DataFrame:
             .withColumn("label", F.col("points_ppr")))
 
 
+PRIOR_ROWS = 100
+
+
 def next_week_points_model(weekly_points: DataFrame, last_train_season: int = 2024,
                            predict_season: int = 2025) -> DataFrame:
     """Projected PPR points for every eligible week of a season from recent weeks.
 
-    A robust (Huber) linear model is fitted; a held-out season decides whether
-    it beats the plain four-week average, and the better one scores the season.
+    A robust (Huber) linear model learns from all earlier seasons how far a week
+    departs from the four-week average. Its ridge penalty weighs as much as
+    ``PRIOR_ROWS`` rows, so few rows move the projection little, and without an
+    earlier season it is the average itself.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorAssembler
@@ -84,24 +89,18 @@ def next_week_points_model(weekly_points: DataFrame, last_train_season: int = 20
 
     feats = ["avg_ppr_4", "avg_rec_4", "rows_so_far", "weeks_since"]
     data = points_features(weekly_points).checkpoint()
-
-    def fit(upto: int):
+    data = data.withColumn("change", F.col("label") - F.col("avg_ppr_4"))
+    train = data.where(F.col("season") <= last_train_season)
+    target = data.where(F.col("season") == predict_season)
+    n_train = train.count()
+    if n_train == 0:
+        scored = target.withColumn("prediction", F.lit(0.0))
+    else:
         pipe = Pipeline(stages=[
             VectorAssembler(inputCols=feats, outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="label", loss="huber", maxIter=200),
+            LinearRegression(featuresCol="features", labelCol="change", loss="huber", maxIter=200,
+                             fitIntercept=False, regParam=PRIOR_ROWS / n_train),
         ])
-        return pipe.fit(data.where(F.col("season") <= upto))
-
-    holdout = data.where(F.col("season") == last_train_season)
-    target = data.where(F.col("season") == predict_season)
-    use_model = False
-    if not data.where(F.col("season") < last_train_season).isEmpty() and not holdout.isEmpty():
-        check = fit(last_train_season - 1).transform(holdout).agg(
-            F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("model"),
-            F.avg(F.abs(F.col("avg_ppr_4") - F.col("label"))).alias("base")).first()
-        use_model = check["model"] <= check["base"]
-    if use_model:
-        out = fit(last_train_season).transform(target).withColumn("projected_points", F.col("prediction"))
-    else:
-        out = target.withColumn("projected_points", F.col("avg_ppr_4"))
-    return out.select("season", "week", "player_id", F.col("projected_points").cast("double"))
+        scored = pipe.fit(train).transform(target)
+    points = F.col("avg_ppr_4") + F.col("prediction")
+    return scored.select("season", "week", "player_id", points.cast("double").alias("projected_points"))

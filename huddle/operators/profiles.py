@@ -44,8 +44,7 @@ def _assign(feats: list[str], centers: list[list[float]]):
     return F.array_min(F.array(*dists))
 
 
-def player_profile_clusters(season_stats: DataFrame, k: int = 8, seed: int = 7,
-                            max_rounds: int = 200) -> DataFrame:
+def player_profile_clusters(season_stats: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Eight clusters of player-season profiles by k-means.
 
     Spark ML's k-means|| picks the starting centres; Lloyd rounds then run
@@ -64,7 +63,7 @@ def player_profile_clusters(season_stats: DataFrame, k: int = 8, seed: int = 7,
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     while len(centers) < k:
         centers.append(list(centers[-1]))
-    for _ in range(max_rounds):
+    while True:
         assigned = data.withColumn("_a", _assign(feats, centers))
         means = (assigned.groupBy(F.col("_a.j").alias("j"))
                  .agg(*[F.avg(f).alias(f) for f in feats]).collect())
@@ -90,24 +89,22 @@ def _block_top(key, left: pd.DataFrame, right: pd.DataFrame, top: int):
     ids_a = left["player_id"].to_numpy()
     ids_b = right["player_id"].to_numpy()
     sims[ids_a[:, None] == ids_b[None, :]] = -np.inf
-    out = []
-    order_ids = np.argsort(ids_b, kind="stable")
-    for i in range(len(ids_a)):
-        row = sims[i, order_ids]
-        keep = np.isfinite(row)
-        if not keep.any():
-            continue
-        # Highest similarity first, ties to the smaller id (ids are pre-sorted).
-        rounded = np.round(row, 12)
-        pick = np.lexsort((np.arange(len(row)), -rounded))[:top]
-        for p in pick:
-            if keep[p]:
-                out.append((int(left["season"].iloc[0]), int(ids_a[i]), int(ids_b[order_ids[p]]), float(row[p])))
-    return pd.DataFrame(out, columns=cols)
+    # Every candidate that reaches a player's ``top``-th best similarity, ties included.
+    rounded = np.round(sims, 12)
+    nth = min(top, len(ids_b))
+    least = -np.partition(-rounded, nth - 1, axis=1)[:, nth - 1]
+    rows, found = np.nonzero((rounded >= least[:, None]) & np.isfinite(sims))
+    # Highest similarity first, ties to the smaller id.
+    order = np.lexsort((ids_b[found], -rounded[rows, found], rows))
+    rows, found = rows[order], found[order]
+    keep = np.arange(len(rows)) - np.searchsorted(rows, rows) < top
+    rows, found = rows[keep], found[keep]
+    return pd.DataFrame({"season": left["season"].iloc[0], "player_id": ids_a[rows],
+                         "other_player_id": ids_b[found], "similarity": sims[rows, found]}, columns=cols)
 
 
 def similar_players(season_stats: DataFrame, top: int = 5, min_games: int = 4,
-                    block_rows: int = 512) -> DataFrame:
+                    block_rows: int = 2048) -> DataFrame:
     """The most similar other players of the same season by cosine similarity.
 
     Exact all-pairs search without ever holding a season in one task: each

@@ -82,15 +82,8 @@ def _solve_power(pdf: pd.DataFrame) -> pd.DataFrame:
             w[idx[t], idx[win]] += wt
     out = w.sum(axis=1)
     trans = np.divide(w, out[:, None], out=np.zeros((n, n)), where=out[:, None] > 0)
-    dangling = out == 0
-    p = np.full(n, 1.0 / n)
-    for _ in range(10000):
-        nxt = damping * (p @ trans) + (damping * p[dangling].sum() + (1 - damping)) / n
-        if np.abs(nxt - p).sum() < 1e-15:
-            p = nxt
-            break
-        p = nxt
-    p = p / p.sum()
+    trans[out == 0] = 1 / n
+    p = np.linalg.solve(np.eye(n) - damping * trans.T, np.full(n, (1 - damping) / n))
     return pd.DataFrame({"season": season, "team": teams, "score": p})
 
 

@@ -4,7 +4,8 @@ Validation is one pass of column expressions over the request table. Running
 groups the valid requests by (kind, season type) - at most twelve groups,
 however many requests there are - and runs one export job per group over the
 seasons any of its requests asked for, so requests sharing outputs share the
-work. Each request then gets its manifest rows by a join.
+work. Each request then gets its manifest rows by a join; requested seasons
+without data are empty.
 """
 
 from __future__ import annotations
@@ -17,12 +18,12 @@ from pyspark.sql import functions as F
 from huddle.functions.args import (EXPORT_KINDS, SEASON_TYPE_ERROR, SEASONS_ERROR, season_type_check,
                                    seasons_bounds)
 from huddle.operators.games import current_games
-from huddle.operators.lines import current_lines, season_stats, weekly_stats
+from huddle.operators.lines import current_lines, player_game_sums, stats_of_games
 from huddle.operators.rosters import project_roster, require_columns
 from huddle.plans.export import export_seasons
 from huddle.sources.tables import ROSTER_EXPORT_COLUMNS
 
-REQUEST_MANIFEST_COLUMNS = ["request_id", "season", "status", "n_rows", "file_name"]
+SEASON_BLOCK = 10_000  # seasons expanded at once
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -41,56 +42,75 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         F.when(valid, season_type).alias("season_type"), F.when(~valid, error).alias("error"))
 
 
-def _export_data(kind: str, season_type: str | None, seasons: list[int], lines: DataFrame,
-                 rosters: DataFrame, games: DataFrame) -> DataFrame:
-    lo, hi = min(seasons), max(seasons)
-    wanted = F.col("season").isin(*seasons)
-    if kind == "season":
-        return season_stats(current_lines(lines.where(wanted)), lo, hi, season_type)
-    if kind == "weekly":
-        return weekly_stats(current_lines(lines.where(wanted)), lo, hi, season_type)
-    if kind == "roster":
-        return project_roster(rosters).where(wanted)
-    return current_games(games.where(wanted))
+def requested_seasons(valid: DataFrame) -> DataFrame:
+    """One row per valid request and season of its range, expanded in two steps to keep arrays short."""
+    lo, hi = F.col("season_lo").cast("bigint"), F.col("season_hi").cast("bigint")
+    blocks = valid.withColumns({"_hi": hi, "_from": F.explode(F.sequence(lo, hi, F.lit(SEASON_BLOCK)))})
+    last = F.least("_hi", F.col("_from") + SEASON_BLOCK - 1)
+    return blocks.select("request_id", "kind", "season_type",
+                         F.explode(F.sequence("_from", last).cast("array<int>")).alias("season"))
+
+
+def seasons_to_export(valid: DataFrame, lines: DataFrame, rosters: DataFrame, games: DataFrame) -> DataFrame:
+    """(kind, season_type, seasons): the seasons that have data and that any request asks for."""
+    sources = {"season": lines, "weekly": lines, "roster": rosters, "schedule": games}
+    present = None
+    for kind, rows in sources.items():
+        found = rows.select(F.lit(kind).alias("kind"), "season").distinct()
+        present = found if present is None else present.unionByName(found)
+    ranges = valid.select("kind", "season_type", "season_lo", "season_hi").distinct()
+    asked = present.join(ranges, "kind").where(F.col("season").between(F.col("season_lo"), F.col("season_hi")))
+    return asked.groupBy("kind", "season_type").agg(F.array_sort(F.collect_set("season")).alias("seasons"))
 
 
 def run_requests(requests: DataFrame, lines: DataFrame, rosters: DataFrame, games: DataFrame,
                  out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Run every valid request; return (per request and season manifest, validation)."""
+    """Run every valid request; return (per request and season manifest, validation).
+
+    The stat lines are deduplicated and summed per player and game once; all
+    season and weekly exports add up from there.
+    """
     require_columns(rosters, ROSTER_EXPORT_COLUMNS)
     checked = validate_requests(requests).checkpoint()
     valid = checked.where("valid")
-    per_request = valid.select(
-        "request_id", "kind", "season_type",
-        F.explode(F.sequence("season_lo", "season_hi")).alias("season"))
-    # One small row per (kind, type): the seasons any of its requests asked for.
-    groups = (per_request.groupBy("kind", "season_type")
-              .agg(F.array_sort(F.collect_set("season")).alias("seasons")).collect())
+    # One row per (kind, type) with the seasons that exist: short, however long the requested ranges are.
+    groups = seasons_to_export(valid, lines, rosters, games).collect()
     spark = requests.sparkSession
 
+    wanted = sorted({s for g in groups if g["kind"] in ("season", "weekly") for s in g["seasons"]})
+    game_sums = player_game_sums(current_lines(lines.where(F.col("season").isin(*wanted))))
+    if wanted:
+        try:
+            game_sums = game_sums.checkpoint()
+        except Exception:
+            pass  # a season that can't be read: the exports below then go season by season and record it
+
     def run_group(g) -> list:
-        seasons = list(g["seasons"])
-        data = _export_data(g["kind"], g["season_type"], seasons, lines, rosters, games)
-        res = export_seasons(data, out_dir, g["kind"], min(seasons), max(seasons), g["season_type"],
-                             only=seasons, materialize=g["kind"] != "roster")
-        # One manifest row per requested season: a short list.
-        return [(g["kind"], g["season_type"], r["season"], r["status"], r["n_rows"], r["file_name"])
+        kind, seasons = g["kind"], list(g["seasons"])
+        if kind in ("season", "weekly"):
+            of_seasons = game_sums.where(F.col("season").isin(*seasons))
+            data = stats_of_games(of_seasons, kind, g["season_type"])
+        elif kind == "roster":
+            data = project_roster(rosters).where(F.col("season").isin(*seasons))
+        else:
+            data = current_games(games.where(F.col("season").isin(*seasons)))
+        res = export_seasons(data, out_dir, kind, min(seasons), max(seasons), g["season_type"],
+                             only=seasons, materialize=kind != "roster")
+        # One manifest row per exported season: a short list.
+        return [(kind, g["season_type"], r["season"], r["status"], r["n_rows"], r["file_name"])
                 for r in res.manifest.collect()]
 
     # The groups write different outputs, so their jobs run side by side.
     with ThreadPoolExecutor(max_workers=max(1, min(len(groups), 4))) as pool:
         done_rows = [row for rows in pool.map(run_group, groups) for row in rows]
-    if not done_rows:
-        empty = per_request.select("request_id", "season", F.lit(None).cast("string").alias("status"),
-                                   F.lit(None).cast("bigint").alias("n_rows"),
-                                   F.lit(None).cast("string").alias("file_name")).limit(0)
-        return empty, checked
     done = spark.createDataFrame(
         done_rows, "kind STRING, season_type STRING, season INT, status STRING, n_rows BIGINT, file_name STRING")
-    key = ((per_request["kind"] == done["kind"]) & (per_request["season"] == done["season"]) &
-           per_request["season_type"].eqNullSafe(done["season_type"]))
-    out = per_request.join(done, key, "left").select(
-        per_request["request_id"], per_request["season"], done["status"], done["n_rows"], done["file_name"])
+    asked = requested_seasons(valid)
+    key = ((asked["kind"] == done["kind"]) & (asked["season"] == done["season"]) &
+           asked["season_type"].eqNullSafe(done["season_type"]))
+    out = asked.join(done, key, "left").select(
+        asked["request_id"], asked["season"], F.coalesce(done["status"], F.lit("empty")).alias("status"),
+        F.coalesce(done["n_rows"], F.lit(0)).cast("bigint").alias("n_rows"), done["file_name"])
     return out, checked
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from huddle.operators.lines import current_lines, season_stats
 from huddle.plans import export as X
-from huddle.plans.requests import validate_requests
+from huddle.plans.requests import run_requests, validate_requests
 from huddle.sources import tables
 from huddle.sources.tables import PLAY_STATS_SCHEMA, ROSTER_EXPORT_SCHEMA
 
@@ -175,3 +175,16 @@ def test_roster_and_schedule_exports_name_outputs_by_season(spark, sf001, scratc
     assert _outputs(X.kind_folder(scratch, "roster")) == ["roster_data_2019.csv", "roster_data_2020.csv"]
     names = _outputs(X.kind_folder(scratch, "schedule"))
     assert set(names) <= {"schedule_data_2019.csv", "schedule_data_2020.csv"} and names
+
+
+def test_requests_over_very_long_ranges(spark, sf001, scratch):
+    # Made-up requests: one with a mistyped last season, one far beyond any data.
+    rows = [(1, "season", "1999:20255", "REG"), (2, "roster", "300000:300001", None)]
+    requests = spark.createDataFrame(rows, "request_id BIGINT, kind STRING, seasons_arg STRING, season_type_arg STRING")
+    manifest, _ = run_requests(requests, tables.play_stats(spark, sf001), tables.rosters(spark, sf001),
+                               tables.games(spark, sf001), scratch)
+    found = {(r["request_id"], r["season"]): r for r in manifest.collect()}
+    assert len(found) == 20255 - 1999 + 1 + 2
+    assert found[1, 2024]["status"] == "ok" and found[1, 2024]["n_rows"] > 0
+    assert found[1, 20255]["status"] == found[2, 300000]["status"] == "empty"
+    assert found[2, 300000]["n_rows"] == 0 and found[2, 300000]["file_name"] is None

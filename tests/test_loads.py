@@ -10,6 +10,7 @@ from pyspark.sql import Window
 import pytest
 from pyspark.sql import functions as F
 
+from huddle import jobs
 from huddle.operators.lines import current_lines, team_game_totals, weekly_stats
 from huddle.operators.rosters import MissingColumnsError
 from huddle.plans.ingest import ingest_play_stats, ingest_rosters, refresh_weekly, upsert_schedule
@@ -176,3 +177,18 @@ def test_watermark_drops_lines_behind_it(spark, scratch):
     # Spark drops a line older than the watermark of the batch before: the 12:05 line arrives
     # two batches after the 22:00 line moved the watermark to 16:00, so it is dropped.
     assert got == {12: 1, 22: 1, 21: 1}
+
+
+def test_stream_reads_a_table_of_one_file_or_many(spark, sf0001, scratch):
+    lines = tables.play_stats(spark, sf0001)
+    lines.repartition(3).write.parquet(os.path.join(scratch, "play_stats.parquet"))
+    expected = _rows(current_lines(lines).select(*lines.columns))
+    assert _rows(jobs.play_stats_stream_ingest(spark, sf0001)) == expected
+    assert _rows(jobs.play_stats_stream_ingest(spark, scratch)) == expected
+
+
+def test_number_of_stored_files_does_not_grow_with_tasks(spark, sf001, scratch):
+    ingest_play_stats(spark, [tables.table_path(sf001, "play_stats")], os.path.join(scratch, "t"),
+                      os.path.join(scratch, "q"))
+    files = spark.read.parquet(os.path.join(scratch, "t"))
+    assert len(files.inputFiles()) <= 2 * files.select("season").distinct().count()
