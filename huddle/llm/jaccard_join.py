@@ -89,8 +89,9 @@ def rare_shingles(found: np.ndarray, counters: np.ndarray) -> np.ndarray:
 
 
 def meetings(docs: DataFrame) -> DataFrame:
-    """(shingle, doc_id, n_shingles, pivot): where documents meet, and the smallest doc_id there.
+    """(shingle, position, doc_id, n_shingles, pivot): where documents meet, and the smallest doc_id there.
 
+    ``position`` counts the document's rarer shingles.
     Each document also has one row without a shingle, which carries its set size.
     """
     counters = shingle_counters(docs)
@@ -105,16 +106,18 @@ def meetings(docs: DataFrame) -> DataFrame:
                 found.append(len(keys[-1]))
             rows = np.repeat(np.arange(len(found)), found)
             of_doc = pa.record_batch([batch.column(0), pa.array(sizes, pa.int64())], ["doc_id", "n_shingles"])
-            none = pa.nulls(len(found), pa.int64())
-            yield pa.record_batch([none, *of_doc.columns], ["shingle", "doc_id", "n_shingles"])
+            names = ["shingle", "position", "doc_id", "n_shingles"]
+            none = [pa.nulls(len(found), pa.int64()), pa.nulls(len(found), pa.int32())]
+            yield pa.record_batch([*none, *of_doc.columns], names)
             if len(rows):
                 met = of_doc.take(pa.array(rows))
-                yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), *met.columns],
-                                      ["shingle", "doc_id", "n_shingles"])
+                position = np.concatenate([np.arange(n, dtype=np.int32) for n in found])
+                yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(position),
+                                       *met.columns], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     entered = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        enter, f"shingle long, doc_id {kind}, n_shingles long")
+        enter, f"shingle long, position int, doc_id {kind}, n_shingles long")
     # Rows without a shingle are spread by document, not gathered under null.
     place = F.coalesce("shingle", F.xxhash64("doc_id"))
     there = Window.partitionBy(place, F.col("shingle").isNull())
@@ -170,6 +173,25 @@ def sharing_enough(pairs: DataFrame, met: DataFrame) -> DataFrame:
     return both.where(shared >= least_shared(F.col("n_a"), F.col("n_b")) - 1e-6).select("a", "b")
 
 
+def boundary_pairs(outside: DataFrame, members: DataFrame, met: DataFrame) -> DataFrame:
+    """Pairs (a, member) of boundary documents and region members that can still be similar.
+
+    ``outside`` has (a, b, distance) and ``members`` (member, b, inner), with the
+    distances to the pivot ``b``. A pair must pass the triangle inequality and
+    meet within the rarest shingles of both. Similar sets share 3/7 of their
+    summed size, so as many of each one's last shingles may be left out.
+    """
+    entries = met.select("doc_id", "shingle", "position", "n_shingles")
+    one = outside.join(entries.toDF("a", "shingle", "at_a", "n_a"), "a")
+    other = members.join(entries.toDF("member", "shingle", "at_m", "n_m"), "member")
+    least = F.ceil(3 * (F.col("n_a") + F.col("n_m")) / 7 - 1e-6)
+    fits = ((F.col("a") != F.col("member")) & (F.col("distance") - F.col("inner") <= REACH + 1e-9)
+            & (F.col("at_a") <= F.col("n_a") - least) & (F.col("at_m") <= F.col("n_m") - least))
+    left, right = one.alias("one"), other.alias("other")
+    same = (F.col("one.b") == F.col("other.b")) & (F.col("one.shingle") == F.col("other.shingle"))
+    return left.join(right, same & fits).select("a", "member").distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
@@ -199,7 +221,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                          ).withColumn(name, F.coalesce("_of", node)).drop("_of")
 
     center = links.select(F.col("a").alias("doc_id"), F.col("b").alias("center"), "distance")
-    placed = grouped(met.drop("pivot"), "doc_id", "group").join(center, "doc_id", "left")
+    placed = grouped(met.drop("pivot", "position"), "doc_id", "group").join(center, "doc_id", "left")
     # Equal sets meet the same documents, so their pivot stands for them.
     placed = placed.where("distance is null or distance > 0").withColumn("center", F.coalesce("center", "doc_id"))
     mixed = placed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
@@ -223,8 +245,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # 3. Boundary documents and the members that the triangle inequality leaves.
     members = near.where((F.col("distance") <= REACH) & (F.col("distance") > 0)).select(
         F.col("a").alias("member"), "b", F.col("distance").alias("inner"))
-    window = more.where(F.col("distance") > REACH).join(members, "b").where(
-        (F.col("distance") - F.col("inner") <= REACH + 1e-9) & (F.col("a") != F.col("member")))
+    window = boundary_pairs(more.where(F.col("distance") > REACH), members, met)
     window = grouped(grouped(window.select("a", F.col("member").alias("b")), "a", "group_a"), "b", "group_b")
     window = window.where("group_a <> group_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     last = distances(sharing_enough(window.distinct(), met), docs).where(F.col("distance") <= REACH)

@@ -172,3 +172,24 @@ def test_pipeline_stages_on_odd_and_empty_tables(spark, scratch):
             assert k == 4 or after.columns == current.columns
             current = after
         assert (current.count() > 0) == (name == "some")
+
+
+def test_near_duplicates_link_across_region_borders(spark):
+    # Made-up texts: chains of edits away from one text, so that links cross the regions of pivots.
+    rng = random.Random(5)
+    texts = [[f"w{i}" for i in range(120)]]
+    for _ in range(150):
+        words = list(rng.choice(texts))
+        for at in rng.sample(range(len(words)), rng.randint(1, 4)):
+            words[at] = f"x{rng.randrange(40)}"
+        texts.append(words)
+    sets = [{tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in texts]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicates(docs).collect()}
+    assert found == dict(enumerate(group)) and 1 < len(set(group)) < len(group)
