@@ -1,105 +1,100 @@
 """Remove passages of several lines that occur elsewhere in the corpus.
 
-Each text is cut into chunks of lines. A rolling hash over neighbouring line
-hashes decides where a chunk ends, so a passage is cut in the same places
-wherever it stands. Of each chunk that occurs more than once, the first copy by
-document and place stays; others go after their text has been compared with it.
+Every two neighbouring lines of a text, and every long line, are looked up in
+the whole corpus. The first copy by document and place stays; of later copies
+all lines go. So a repeated passage is found whatever stands around it, and
+each removed line still stands in an earlier place.
+
+Copies are told by 128-bit BLAKE2 digests, which are equal only for equal lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.llm.text_hashes import mix, utf8
-from huddle.session import join_path, work_dir
+from huddle.llm.text_hashes import utf8
+from huddle.session import join_path
 
-ROLLING_LINES = 2
-LINES_PER_CHUNK = 2
-MIN_LINES = 2
 MIN_WORDS = 50
 
 
-def cut_chunks(text: bytes) -> list[bytes]:
-    """The text in chunks of whole lines, ending where the rolling hash of the last lines says so."""
-    *full, last = text.split(b"\n")
-    lines = [line + b"\n" for line in full] + [last] * bool(last)
-    hashes = np.array([xxhash.xxh64_intdigest(line.rstrip(b"\n")) for line in lines], dtype=np.uint64)
-    rolling = hashes.copy()
-    for back in range(1, ROLLING_LINES):
-        rolling[back:] += hashes[:-back] * np.uint64(2 * back + 1)
-    ends = np.flatnonzero(mix(rolling) % np.uint64(LINES_PER_CHUNK) == 0) + 1
-    cuts = [0]
-    for end in ends.tolist():
-        if cuts[-1] + MIN_LINES <= end < len(lines):
-            cuts.append(end)
-    cuts.append(len(lines))
-    return [b"".join(lines[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b]
-
+def repeatable(lines: list[bytes]) -> Iterator[tuple[int, int]]:
+    """(first, last) line of everything that may be removed: two neighbouring lines, or one of over 50 words.
 
-def is_passage(chunk: bytes) -> bool:
-    """Whether a chunk has several lines with words, or one long line."""
-    lines = [line for line in chunk.split(b"\n") if line.strip()]
-    return len(lines) >= MIN_LINES or len(chunk.split()) > MIN_WORDS
+    Blank lines don't count and may stand between neighbours.
+    """
+    full = [at for at, line in enumerate(lines) if line.strip()]
+    yield from pairwise(full)
+    yield from ((at, at) for at in full if len(lines[at].split()) > MIN_WORDS)
 
 
-def passages(docs: DataFrame) -> DataFrame:
-    """(doc_id, place, digest, chunk): the chunks of every text that may be removed."""
+def first_copies(docs: DataFrame) -> DataFrame:
+    """(doc_id, version, firsts): which of a text's repeatable parts, by number, occur nowhere before."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
-            rows, places, chunks = [], [], []
-            for row, text in enumerate(utf8(batch.column(1))):
-                for place, chunk in enumerate(cut_chunks(text)):
-                    if is_passage(chunk):
-                        rows.append(row)
-                        places.append(place)
-                        chunks.append(chunk.rstrip(b"\n"))
-            digests = np.array([xxhash.xxh64_intdigest(c) for c in chunks], dtype=np.uint64).view(np.int64)
-            yield pa.record_batch([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()),
-                                   pa.array(digests), pa.array(chunks, pa.binary()).cast(pa.string())],
-                                  ["doc_id", "place", "digest", "chunk"])
+            rows, places, found = [], [], []
+            for row, text in enumerate(utf8(batch.column(2))):
+                lines = text.split(b"\n")
+                for place, (a, b) in enumerate(repeatable(lines)):
+                    rows.append(row)
+                    places.append(place)
+                    found.append(blake2b(lines[a] if a == b else lines[a] + b"\n" + lines[b], digest_size=16).digest())
+            of_doc = batch.select([0, 1]).take(pa.array(rows, pa.int64()))
+            yield pa.record_batch([*of_doc.columns, pa.array(places, pa.int32()), pa.array(found, pa.binary())],
+                                  ["doc_id", "version", "place", "digest"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.where("text is not null").select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind}, place int, digest long, chunk string")
+    parts = docs.where("text is not null").select("doc_id", "version", "text").mapInArrow(
+        digests, f"doc_id {kind}, version long, place int, digest binary")
+    first = parts.groupBy("digest").agg(F.min(F.struct("doc_id", "version", "place")).alias("first"))
+    return first.groupBy("first.doc_id", "first.version").agg(F.collect_list("first.place").alias("firsts"))
+
+
+def without_copies(text: bytes, firsts: set[int]) -> tuple[bytes, int]:
+    """The text without its later copies and the blank lines after their lines, and how many passages went."""
+    lines = text.split(b"\n")
+    gone = bytearray(len(lines))
+    for place, (a, b) in enumerate(repeatable(lines)):
+        if place not in firsts:
+            gone[a] = gone[b] = 1
+    for at in range(1, len(lines)):
+        if gone[at - 1] and not lines[at].strip():
+            gone[at] = 1
+    passages = sum(now > before for before, now in pairwise(b"\0" + gone))
+    return (b"\n".join(line for line, out in zip(lines, gone) if not out), passages) if passages else (text, 0)
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """All columns of ``docs`` with repeated passages cut from ``text``, and ``removed_chunks``.
+    """All columns of ``docs`` with repeated passages cut from ``text``, and their number in ``removed_chunks``.
 
     Null texts stay null, and rows with a null doc_id stay as they are. Rows
-    that repeat a doc_id are cut alike.
+    that repeat a doc_id and its text are cut alike.
     """
-    found = passages(docs.where("doc_id is not null"))
-    copies = found.groupBy("digest").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-    again = found.join(copies.where("n > 1").select("digest", "first"), "digest")
-    path = work_dir(docs.sparkSession, "repeated-passages")
-    again.write.parquet(path)
-    again = docs.sparkSession.read.parquet(path)
-    here = F.struct("doc_id", "place")
-    kept = again.where(here == F.col("first")).select("digest", F.col("chunk").alias("kept")).distinct()
-    removed = again.where(here != F.col("first")).join(kept, "digest").where(F.col("chunk") == F.col("kept"))
-    removed = removed.groupBy("doc_id").agg(F.collect_set("place").alias("_places"))
-
-    @F.arrow_udf("string")
-    def rest(text: pa.Array, places: pa.Array) -> pa.Array:
-        out = []
-        for whole, gone in zip(utf8(text), places.to_pylist()):
-            if whole is not None and gone:
-                gone = set(gone)
-                whole = b"".join(chunk for place, chunk in enumerate(cut_chunks(whole)) if place not in gone)
-            out.append(whole)
-        return pa.array(out, pa.binary()).cast(pa.string())
-
     columns = [c for c in docs.columns if c != "removed_chunks"]
-    return docs.select(*columns).join(removed, "doc_id", "left").withColumns({
-        "text": rest("text", "_places"), "removed_chunks": F.when(F.col("_places").isNull(), 0).otherwise(F.size("_places"))}).select(
+    firsts = first_copies(docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), "text"))
+    firsts = firsts.toDF("_doc_id", "_version", "_firsts")
+
+    @F.arrow_udf("text string, passages int")
+    def rest(known: pa.Array, text: pa.Array, firsts: pa.Array) -> pa.Array:
+        texts, passages = [], []
+        for judged, whole, first in zip(known.to_pylist(), utf8(text), firsts):
+            left, n = without_copies(whole, set(first.as_py() or ())) if judged and whole is not None else (whole, 0)
+            texts.append(left)
+            passages.append(n)
+        return pa.StructArray.from_arrays([pa.array(texts, pa.binary()).cast(pa.string()), pa.array(passages, pa.int32())],
+                                          ["text", "passages"])
+
+    same = (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_version"))
+    cut = docs.select(*columns).join(firsts, same, "left").withColumn(
+        "_rest", rest(F.col("doc_id").isNotNull(), F.col("text"), F.col("_firsts")))
+    return cut.withColumns({"text": F.col("_rest.text"), "removed_chunks": F.col("_rest.passages")}).select(
         *columns, "removed_chunks")
 
 

@@ -109,6 +109,26 @@ def test_repeated_passages(spark):
     assert (found[5].text, found[6].text, found[7].text) == (None, "", "alone\nhere")
 
 
+def test_short_passages_between_different_neighbours(spark):
+    # Made-up lines: passages of one to four lines, each with other lines around it in every document.
+    long = " ".join(f"word{k}" for k in range(60))
+    passages = [[long], ["a one", "a two"], ["b one", "", "b two", "b three"], ["c one", "c two", long + " c", "c four"]]
+    rng, docs, kept = random.Random(7), [], []
+    for i in range(12):
+        lines, own = [f"start {i}"], [f"start {i}"]
+        for k in rng.sample(range(4), 4):
+            around = [f"own {i} {k}", "common", f"end {i} {k}"]
+            lines += passages[k] + around
+            own += (passages[k] if i == 0 else []) + around
+        docs.append((i, "\n".join(lines)))
+        kept.append("\n".join(own))
+    docs += [(12, passages[1][0] + "\nother"), (12, "\n".join(["x", *passages[1], "y"]))]
+    kept += ["x\ny", docs[12][1]]
+    found = line_dedup.remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == sorted(zip([i for i, _ in docs], kept))
+    assert {r.removed_chunks for r in found if 0 < r.doc_id < 12} == {4}
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     rng = random.Random(8)
     rows = [(i, "x" * rng.randrange(200)) for i in range(3000)] + [(i, "hot" * 30) for i in range(3000, 5000)]
