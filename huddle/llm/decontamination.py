@@ -123,11 +123,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _leaks_of(docs: DataFrame, items: DataFrame, stride: int) -> DataFrame:
     """Every similar window, for a part of the benchmark small enough to broadcast."""
     reach = F.least(F.col("n"), stride + F.col("breaks") * (stride + SHINGLE_WORDS)).cast("int")
-    starts = items.select(F.explode("shingles").alias("shingle"), "length", reach.alias("reach")).distinct()
-    once = items.where(F.size(F.array_distinct("shingles")) == F.size("shingles"))
-    once = once.select(F.explode("shingles").alias("before"), "length").join(
-        items.where(F.size(F.array_distinct("shingles")) < F.size("shingles")).select("length").distinct(),
-        "length", "left_anti").distinct()
+    # A window may move back by one word only if every item that has its first shingle has the same one before it.
+    repeats = F.size(F.array_distinct("shingles")) < F.size("shingles")
+    starts = items.select("length", reach.alias("reach"), "shingles", repeats.alias("repeats"),
+                          F.posexplode("shingles").alias("at", "shingle"))
+    before = F.when(~F.col("repeats"), F.get("shingles", F.col("at") - 1))
+    starts = starts.withColumn("before", before).groupBy("shingle", "length", "reach").agg(
+        F.when((F.count("before") == F.count("*")) & (F.min("before") == F.max("before")), F.min("before")).alias("only_before"))
     index = items.select("item_id", "length", "fingerprint", F.posexplode(F.array(
         *(_bits(F.col("fingerprint"), block) for block in range(RADIUS + 1)))).alias("block", "bits"))
 
@@ -135,7 +137,7 @@ def _leaks_of(docs: DataFrame, items: DataFrame, stride: int) -> DataFrame:
     last = F.col("probe") * stride
     # From one word before the first window that may start here to the end of the last one.
     first = F.greatest(F.lit(-1), last - F.col("reach"))
-    near = probes.join(F.broadcast(starts), "shingle").select(
+    near = probes.join(F.broadcast(starts.drop("only_before")), "shingle").select(
         "doc_id", "length", first.alias("first"), (last - first).alias("span"),
         F.slice("words", F.greatest(F.lit(0), first) + 1, last - first + F.col("length")).alias("words"))
     opening = shingles(F.slice("words", 1, F.col("span") + SHINGLE_WORDS))
@@ -144,8 +146,8 @@ def _leaks_of(docs: DataFrame, items: DataFrame, stride: int) -> DataFrame:
     candidates = near.select("*", F.posexplode(F.slice("opening", 2, F.col("span"))).alias("skip", "shingle"))
     candidates = candidates.withColumn("before", F.get("opening", F.col("skip")))
     word = F.col("first") + F.col("skip") + 1
-    windows = (candidates.join(F.broadcast(starts.select("shingle", "length").distinct()), ["shingle", "length"])
-               .join(F.broadcast(once), ["before", "length"], "left_anti")
+    windows = (candidates.join(F.broadcast(starts.drop("reach")), ["shingle", "length"])
+               .where(~F.col("before").eqNullSafe(F.col("only_before")))
                .select("doc_id", "length", word.alias("first_word"), F.slice(
                    "words", word - F.greatest(F.lit(0), F.col("first")) + 1, F.col("length")).alias("words")))
 

@@ -75,6 +75,11 @@ def test_leaks_equal_brute_force(spark):
             passage[rng.randrange(len(passage))] = "edit"
         at = rng.randrange(len(words) + 1)
         docs.append((i, " ".join(words[:at] + passage + words[at:]).upper() + "."))
+    # Items of equal length that overlap, and quotes that start in one and contain another.
+    source = [f"c{k}" for k in range(320)]
+    items += [source[at:at + 128] for at in range(0, 193, 64)]
+    docs += [(60 + k, " ".join(["w1", *source[at:at + length], "w2"]))
+             for k, (at, length) in enumerate([(40, 153), (1, 200), (64, 128), (100, 156), (0, 320), (90, 110)])]
     docs += [(100, None), (101, ""), (102, docs[0][1]), (102, docs[0][1])]
     bench = [(k, ", ".join(item)) for k, item in enumerate(items)] + [(50, None), (51, "too short"), (0, ", ".join(items[0]))]
     found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
