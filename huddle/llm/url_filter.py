@@ -1,10 +1,15 @@
-"""Allow or block URLs by host and path rules, looked up in a sorted array of digests.
+"""Allow or block URLs by host and path rules and by site names, looked up in a sorted array of digests.
 
 The rules' 64-bit xxhash digests are kept sorted in a file that Spark copies once
 to every machine and all its Python workers map into memory. A URL's candidate
 rules (its host and parent hosts, with each path prefix length that occurs) are
 looked up together by binary search; the stored rule is then compared in full,
 so equal digests of different strings do no harm.
+
+Blocked sites are listed by name, without an ending, as the same site often
+returns under another one: ``spam-farm`` stands for spam-farm.com and
+www.spam-farm.example.org alike. The list is an input, a text file with one name
+per line; ``blocked_sites.txt`` beside this module is used where none is given.
 """
 
 from __future__ import annotations
@@ -12,7 +17,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -26,9 +32,7 @@ from huddle.session import join_path
 # (host, path, verdict): a rule fits its host and all subdomains, and paths that start with its path.
 PATH_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
               ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
-# Hosts blocked where no rule of the first list fits.
-BLOCKED_HOSTS = ["ads-track.example.com", "adult-x.example.net", "casino-win.example.com",
-                 "cheap-pills.example.com", "free-bets.example.com", "spam-farm.example.com"]
+SITE_LIST = Path(__file__).with_name("blocked_sites.txt")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -75,24 +79,24 @@ def split_url(urls: DataFrame, url: str = "url") -> DataFrame:
                              "path": F.regexp_extract(text, after, 2)})
 
 
-def longest_rules(urls: DataFrame, rules: Sequence[tuple[str, str]], name: str) -> DataFrame:
-    """Add the longest fitting rule, as host and path joined, in column ``name``; null if none fits.
+def site_names(lines: Sequence[str]) -> list[str]:
+    """The names of a site list in lower case, without blank lines and comments (``#``)."""
+    names = (line.partition("#")[0].strip().strip(".").lower() for line in lines)
+    return sorted({name for name in names if name})
+
+
+def longest_entries(urls: DataFrame, entries: Sequence[str], candidates: Callable[[str, str], list[str]],
+                    name: str) -> DataFrame:
+    """Add the longest of a URL's ``candidates`` that is an entry, in column ``name``; null if none is.
 
-    ``urls`` has ``host`` and ``path``. Rules are given by the caller and are
+    ``urls`` has ``host`` and ``path``. Entries are given by the caller and are
     held on the driver while the index is written; the data never are.
     """
     # Spark serves these files to the executors, which keep their own copies.
-    paths = DigestIndex.build([h + p for h, p in rules], tempfile.mkdtemp(prefix="url-rules-"))
+    paths = DigestIndex.build(entries, tempfile.mkdtemp(prefix="url-rules-"))
     for path in paths:
         urls.sparkSession.sparkContext.addFile(path)
     files = [os.path.basename(path) for path in paths]
-    depths = sorted({host.count(".") + 1 for host, _ in rules})
-    lengths = sorted({len(path) for _, path in rules})
-
-    def candidates(host: str, path: str) -> list[str]:
-        labels = host.split(".")
-        return [".".join(labels[-depth:]) + path[:length] for depth in depths if depth <= len(labels)
-                for length in lengths if length <= len(path)]
 
     @F.pandas_udf("string")
     def lookup(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -106,24 +110,50 @@ def longest_rules(urls: DataFrame, rules: Sequence[tuple[str, str]], name: str)
     return urls.withColumn(name, lookup("host", "path"))
 
 
+def longest_rules(urls: DataFrame, rules: Sequence[tuple[str, str]], name: str) -> DataFrame:
+    """Add the longest fitting rule, as host and path joined, in column ``name``; null if none fits."""
+    depths = sorted({host.count(".") + 1 for host, _ in rules})
+    lengths = sorted({len(path) for _, path in rules})
+
+    def candidates(host: str, path: str) -> list[str]:
+        labels = host.split(".")
+        return [".".join(labels[-depth:]) + path[:length] for depth in depths if depth <= len(labels)
+                for length in lengths if length <= len(path)]
+
+    return longest_entries(urls, [host + path for host, path in rules], candidates, name)
+
+
+def named_sites(urls: DataFrame, names: Sequence[str], name: str) -> DataFrame:
+    """Add the longest listed site name among the neighbouring labels of the host; null if there is none."""
+    depths = sorted({site.count(".") + 1 for site in names})
+
+    def candidates(host: str, path: str) -> list[str]:
+        labels = host.partition(":")[0].split(".")
+        return [".".join(labels[at:at + depth]) for depth in depths for at in range(len(labels) - depth + 1)]
+
+    return longest_entries(urls, names, candidates, name)
+
+
 def judge(urls: DataFrame, rules: Sequence[tuple[str, str, str]] = PATH_RULES,
-          blocked_hosts: Sequence[str] = BLOCKED_HOSTS) -> DataFrame:
+          blocked_sites: Sequence[str] | None = None) -> DataFrame:
     """Add host, path, rule and verdict (``allow`` or ``block``) to every row with a ``url``.
 
-    The longest fitting rule decides. Where none fits, listed hosts and their
-    subdomains are blocked and all else, null urls included, is allowed.
-    Columns of these names are replaced.
+    The longest fitting rule decides. Where none fits, sites of the list are
+    blocked under every ending and with all subdomains; all else, null urls
+    included, is allowed. Columns of these names are replaced.
     """
+    names = site_names(SITE_LIST.read_text("utf-8").splitlines() if blocked_sites is None else blocked_sites)
     urls = split_url(urls.drop("host", "path", "rule", "verdict"))
     urls = longest_rules(urls, [(host, path) for host, path, _ in rules], "rule")
-    urls = longest_rules(urls, [(host, "") for host in blocked_hosts], "_blocked")
+    urls = named_sites(urls, names, "_blocked")
     of_rule = F.when(F.col("rule").isin([h + p for h, p, verdict in rules if verdict == "block"]), "block")
     of_host = F.when(F.col("_blocked").isNotNull(), "block").otherwise("allow")
     return urls.withColumn("verdict", F.when(F.col("rule").isNotNull(), F.coalesce(of_rule, F.lit("allow")))
                            .otherwise(of_host)).drop("_blocked")
 
 
-def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Host, path, fitting rule and verdict of every page's URL."""
+def judged_pages(spark: SparkSession, folder: str, site_list: str | None = None) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL; ``site_list`` is the path of a list of blocked sites."""
+    sites = None if site_list is None else [row.value for row in spark.read.text(site_list).collect()]
     pages = spark.read.parquet(join_path(folder, "pages.parquet")).select("page_id", "url")
-    return judge(pages).select("page_id", "host", "path", "rule", "verdict")
+    return judge(pages, blocked_sites=sites).select("page_id", "host", "path", "rule", "verdict")

@@ -110,6 +110,25 @@ def test_urls(spark):
     assert url_filter.judge(pages.limit(0)).count() == 0
 
 
+def test_listed_sites_are_blocked_under_every_ending(spark, scratch):
+    # Made-up sites.
+    hosts = {"junk-site.org": "block", "www.Junk-Site.example.info:8080": "block", "junk-site.co.uk": "block",
+             "my-junk-site.org": "allow", "two.part.io": "block", "two.other.part.io": "allow", "spam-farm.org": "allow"}
+    spark.createDataFrame([(k, f"http://{h}/en/") for k, h in enumerate(hosts)], "page_id long, url string").write.parquet(
+        f"{scratch}/pages.parquet")
+    with open(f"{scratch}/sites.txt", "w") as out:
+        out.write("# junk\nJunk-site\n\ntwo.part # both labels\n")
+    rules = spark.read.parquet(f"{scratch}/pages.parquet")
+    lines = open(f"{scratch}/sites.txt").read().splitlines()
+    found = url_filter.judge(rules, [], lines).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == list(hosts.values())
+    listed = url_filter.judged_pages(spark, scratch, f"{scratch}/sites.txt").where("rule is null").collect()
+    assert listed and all(r.verdict == list(hosts.values())[r.page_id] for r in listed)
+    for ending in ("com", "org", "example.org", "example.net"):
+        page = spark.createDataFrame([(f"http://m.spam-farm.{ending}",)], "url string")
+        assert url_filter.judge(page, []).first().verdict == "block"
+
+
 def test_equal_digests_are_told_apart():
     data = b"onetwo"
     index = url_filter.DigestIndex(np.array([url_filter.xxhash.xxh64_intdigest(b"two")] * 2, dtype=np.uint64),
