@@ -3,7 +3,8 @@
 Besides fixed patterns, every long run of token characters is a candidate. A
 window slides over it, one character at a time, while counts per character keep
 the window's Shannon entropy up to date. Windows at or above the threshold of
-the candidate's character class are joined into spans. Candidates on the allow
+the candidate's character class are joined into spans; a small alphabet has less
+entropy to show, so each class has its own threshold. Candidates on the allow
 list (placeholders, identifiers that are random but public) are suppressed.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,10 +31,30 @@ PATTERNS = [
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 WINDOW = 20
+# How far a random key's window may fall below the expected entropy; about one in a hundred falls further.
+SPREAD = 0.45
+
+
+def expected_entropy(letters: int, width: int = WINDOW) -> float:
+    """Mean entropy, in bits per character, of ``width`` random characters of an alphabet of so many letters."""
+    chance = 1 / letters
+    repeats = sum(math.comb(width, c) * chance ** c * (1 - chance) ** (width - c) * c * math.log2(c)
+                  for c in range(1, width + 1))
+    return math.log2(width) - letters * repeats / width
+
+
+_CHARS = "[A-Za-z0-9+/_=-]"
+TOKEN = re.compile(_CHARS + "{20,}")
+# Tokens with capitals, small letters and digits. Others are often paths or joined words and must show more entropy.
+MIXED = re.compile(f"(?<!{_CHARS})(?={_CHARS}*[A-Z])(?={_CHARS}*[a-z])(?={_CHARS}*[0-9]){TOKEN.pattern}")
 # Character class of a candidate and the least entropy, in bits per character, of a window.
 CLASSES = [
-    ("entropy_hex", re.compile(r"(?<![0-9A-Za-z])(?:[0-9A-F]{20,}|[0-9a-f]{20,})(?![0-9A-Za-z])"), 3.0),
-    ("entropy_base64", re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.9),
+    ("entropy_hex", re.compile(r"(?<![0-9A-Za-z])(?:[0-9A-F]{20,}|[0-9a-f]{20,})(?![0-9A-Za-z])"),
+     expected_entropy(16) - SPREAD),
+    ("entropy_upper", re.compile(r"(?<![0-9A-Za-z])[0-9A-Z]{20,}(?![0-9A-Za-z])"), expected_entropy(32) - SPREAD),
+    ("entropy_lower", re.compile(r"(?<![0-9A-Za-z])[0-9a-z]{20,}(?![0-9A-Za-z])"), expected_entropy(32) - SPREAD),
+    ("entropy_base64", MIXED, expected_entropy(64) - SPREAD),
+    ("entropy_base64", TOKEN, 3.9),
 ]
 # Public or made-up values: UUIDs, integrity digests, and strings that call themselves examples.
 ALLOWED = [
@@ -40,7 +62,7 @@ ALLOWED = [
     re.compile(r"sha(1|256|384|512)[-=][A-Za-z0-9+/=]+"),
     re.compile(r"(?i).*(example|sample|placeholder|changeme|xxxx).*"),
 ]
-KINDS = [kind for kind, *_ in PATTERNS] + [kind for kind, *_ in CLASSES]
+KINDS = [kind for kind, *_ in PATTERNS + CLASSES]
 SPANS = "array<struct<kind string, start int, `end` int>>"
 
 
@@ -79,11 +101,16 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
             if len(match[group]) >= least:
                 found.append((kind, *match.span()))
     known = sorted((start, end) for _, start, end in found)
-    for kind, pattern, threshold in CLASSES:
+    tokens = [match.span() for match in TOKEN.finditer(text)]
+    public = [span for span in tokens if any(rule.fullmatch(text, *span) for rule in ALLOWED)]
+    for kind, pattern, threshold in CLASSES if tokens else []:
         for match in pattern.finditer(text):
             value = match[0]
             if value.isalpha() or value.isdigit() or any(rule.fullmatch(value) for rule in ALLOWED):
                 continue
+            around = bisect_right(public, (match.start(), len(text))) - 1
+            if kind != "entropy_hex" and around >= 0 and match.start() < public[around][1]:
+                continue
             for start, end in dense_windows(value, threshold):
                 start, end = start + match.start(), end + match.start()
                 if not any(s < end and start < e for s, e in known):

@@ -80,6 +80,19 @@ def test_secrets():
     assert secrets.find_secrets("to\u212aen=abcdefgh token=abc 123e4567-e89b-12d3-a456-426614174000") == []
 
 
+def test_random_keys_of_every_alphabet_are_found():
+    # Random keys made up for the test.
+    rng, upper, lower, digits = random.Random(4), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    for letters in (digits + "abcdef", upper + "234567", upper + digits, lower + digits, upper + lower + digits,
+                    upper + lower + digits + "+/"):
+        for length in (20, 32, 40):
+            keys = ["".join(rng.choices(letters, k=length)) for _ in range(500)]
+            found = sum(bool(secrets.find_secrets(f"see {key} here")) for key in keys)
+            assert found >= 0.95 * len(keys), (letters, length, found)
+    public = "example-" + "".join(rng.choices(lower + digits, k=32))
+    assert secrets.find_secrets(f"{public} /usr/local/share/doc/readme2 some-joined-words-in-2024") == []
+
+
 def test_sliding_entropy_equals_brute_force():
     rng = random.Random(5)
     for _ in range(50):
