@@ -7,7 +7,7 @@ them and ``folder`` holding the tables ``documents``, ``labels`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.llm import decontamination, jaccard_join, quality_classifier
@@ -23,18 +23,27 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return scored.where(F.col("quality_score") >= quality_classifier.KEEP_SCORE).select(*docs.columns)
 
 
+def document_key() -> Column:
+    """A 64-bit key of a row's doc_id and text, so that rows without an id, or that share one, are told apart."""
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id; rows without an id stay."""
-    groups = jaccard_join.near_duplicates(docs.select("doc_id", "text"))
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return first.unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    """Of each group of near duplicates, the document with the smallest id; one without an id only if none has one."""
+    keyed = docs.withColumn("_key", document_key())
+    groups = jaccard_join.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("first")
+    kept = keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component_id").agg(first).select("first._key")
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(join_path(folder, "benchmark.parquet")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("_key", document_key())
+    leaks = decontamination.find_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"),
+                                       spark.read.parquet(join_path(folder, "benchmark.parquet")))
+    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -199,6 +199,18 @@ def test_pipeline_stages_on_odd_and_empty_tables(spark, scratch):
         assert (current.count() > 0) == (name == "some")
 
 
+def test_rows_without_an_id_or_with_a_shared_one(spark, scratch):
+    # Made-up texts.
+    item, other, third = (" ".join(f"{c}{k}" for k in range(30)) for c in "abc")
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, f"x {item} y"), (None, other), (4, other), (3, other), (7, third), (7, f"z {item}"), (7, third), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch).collect()
+    assert len(one) == 4 and {(r.doc_id, r.text) for r in one} == {(3, other), (7, third), (7, f"z {item}"), (8, None)}
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch).collect()
+    assert Counter((r.doc_id, r.text) for r in clean) == Counter(row for row in rows if item not in (row[1] or ""))
+
+
 def test_near_duplicates_link_across_region_borders(spark):
     # Made-up texts: chains of edits away from one text, so that links cross the regions of pivots.
     rng = random.Random(5)
