@@ -550,7 +550,7 @@ def empty_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows each export would write per dataset and season."""
     return X.season_row_counts(_current(spark, data_dir), tables.rosters(spark, data_dir),
-                               tables.games(spark, data_dir))
+                               G.current_games(tables.games(spark, data_dir)))
 
 
 @_job

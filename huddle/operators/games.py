@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from huddle.functions.moves import with_moves
+
 # Postseason rounds in the order they are played.
 POSTSEASON_ROUNDS = ["WC", "DIV", "CON", "SB"]
 # Last day whose games are complete in the feed; later games are unplayed.
@@ -18,15 +20,16 @@ LAST_SCORED_DAY = _dt.date(2025, 12, 14)
 
 
 def current_games(games: DataFrame) -> DataFrame:
-    """The latest delivery of every game.
-
-    ``season`` joins the window key (a game belongs to one season), so
-    season filters on the result reach the scan.
-    """
-    w = Window.partitionBy("season", "game_id").orderBy(F.col("updated_at").desc())
+    """The latest delivery of every game, also when it moves the game to another season or week."""
+    w = Window.partitionBy("game_id").orderBy(F.col("updated_at").desc())
     return games.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def current_games_of(games: DataFrame, seasons: Column) -> DataFrame:
+    """Current games of the seasons that the condition ``seasons`` selects."""
+    return current_games(with_moves(games, seasons, ["game_id"], "updated_at")).where(seasons)
+
+
 def regular_weeks(season) -> F.Column:
     """Weeks in a regular season: 17 through 2020, 18 from 2021."""
     return F.when(season <= 2020, F.lit(17)).otherwise(F.lit(18))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from huddle.functions.args import season_type_values
 from huddle.functions.fill import zero_fill
+from huddle.functions.moves import with_moves
 
 LINE_KEY = ["game_id", "play_id", "stat_role", "player_id"]
 YARD_ROLES = {"passing_yards": "passer", "rushing_yards": "rusher", "receiving_yards": "receiver"}
@@ -19,25 +20,31 @@ SEASON_MEASURES = ["passing_yards", "rushing_yards", "receiving_yards", "return_
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
-    """Keep the latest delivery of every stat line.
+    """Keep the latest delivery of every stat line, wherever a correction moved it.
 
     Rows equal in the line key and ``ingested_at`` are copies, so the first
-    row by ``ingested_at`` descending is the current line.
+    row by ``ingested_at`` descending is the current line. A correction may
+    change anything outside the key, season and week included; the line then
+    counts only where its latest delivery puts it.
 
     The lines are hash-partitioned by game, a subset of the line key and of the
     keys of per-game aggregates and joins, which need no shuffle of their own.
     A game's lines are a bounded group, so a player holding a large share of
     all lines is spread over every game they played and does not skew it.
-
-    ``season`` joins the window key: a game belongs to one season, so the
-    groups are the same, and a later filter on seasons is then pushed below
-    the window and down to the scan.
     """
-    w = Window.partitionBy("season", *LINE_KEY).orderBy(F.col("ingested_at").desc())
+    w = Window.partitionBy(*LINE_KEY).orderBy(F.col("ingested_at").desc())
     return (lines.repartition("game_id")
             .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn"))
 
 
+def current_lines_of(lines: DataFrame, seasons: Column) -> DataFrame:
+    """Current lines of the seasons that the condition ``seasons`` selects.
+
+    Whole rows are read for these seasons only (see ``with_moves``).
+    """
+    return current_lines(with_moves(lines, seasons, LINE_KEY, "ingested_at")).where(seasons)
+
+
 def seasons_between(lines: DataFrame, lo: int, hi: int) -> DataFrame:
     """Rows whose season lies in the inclusive range, whichever end comes first."""
     lo, hi = min(lo, hi), max(lo, hi)

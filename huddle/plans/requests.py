@@ -10,20 +10,30 @@ without data are empty.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from huddle.functions.args import (EXPORT_KINDS, SEASON_TYPE_ERROR, SEASONS_ERROR, season_type_check,
                                    seasons_bounds)
-from huddle.operators.games import current_games
-from huddle.operators.lines import current_lines, player_game_sums, stats_of_games
+from huddle.operators.games import current_games_of
+from huddle.operators.lines import current_lines_of, player_game_sums, stats_of_games
 from huddle.operators.rosters import project_roster, require_columns
 from huddle.plans.export import export_seasons
+from huddle.session import settled
 from huddle.sources.tables import ROSTER_EXPORT_COLUMNS
 
 SEASON_BLOCK = 10_000  # seasons expanded at once
+log = logging.getLogger(__name__)
+
+
+def is_read_failure(failed: Exception) -> bool:
+    """Whether a job failed because an input file can't be read."""
+    return "FAILED_READ_FILE" in str(failed)
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -78,30 +88,36 @@ def run_requests(requests: DataFrame, lines: DataFrame, rosters: DataFrame, game
     spark = requests.sparkSession
 
     wanted = sorted({s for g in groups if g["kind"] in ("season", "weekly") for s in g["seasons"]})
-    game_sums = player_game_sums(current_lines(lines.where(F.col("season").isin(*wanted))))
+    game_sums = player_game_sums(current_lines_of(lines, F.col("season").isin(*wanted)))
+    unreadable = False
     if wanted:
         try:
-            game_sums = game_sums.checkpoint()
-        except Exception:
-            pass  # a season that can't be read: the exports below then go season by season and record it
+            game_sums = settled(game_sums)
+        except (PySparkException, Py4JJavaError) as failed:
+            if not is_read_failure(failed):
+                raise
+            log.error("the stat lines can't be read: %s", str(failed).splitlines()[0])
+            unreadable = True  # recorded for the statistics exports; the others go on
 
     def run_group(g) -> list:
         kind, seasons = g["kind"], list(g["seasons"])
         if kind in ("season", "weekly"):
+            if unreadable:
+                return [(kind, g["season_type"], season, "error", 0, None) for season in seasons]
             of_seasons = game_sums.where(F.col("season").isin(*seasons))
             data = stats_of_games(of_seasons, kind, g["season_type"])
         elif kind == "roster":
             data = project_roster(rosters).where(F.col("season").isin(*seasons))
         else:
-            data = current_games(games.where(F.col("season").isin(*seasons)))
+            data = current_games_of(games, F.col("season").isin(*seasons))
         res = export_seasons(data, out_dir, kind, min(seasons), max(seasons), g["season_type"],
-                             only=seasons, materialize=kind != "roster")
+                             only=seasons, materialize=kind == "schedule")
         # One manifest row per exported season: a short list.
         return [(kind, g["season_type"], r["season"], r["status"], r["n_rows"], r["file_name"])
                 for r in res.manifest.collect()]
 
-    # The groups write different outputs, so their jobs run side by side.
-    with ThreadPoolExecutor(max_workers=max(1, min(len(groups), 4))) as pool:
+    # The groups, twelve at most, write different outputs, so their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(groups))) as pool:
         done_rows = [row for rows in pool.map(run_group, groups) for row in rows]
     done = spark.createDataFrame(
         done_rows, "kind STRING, season_type STRING, season INT, status STRING, n_rows BIGINT, file_name STRING")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC instants, ANSI arithmetic, adaptive execution.
 SESSION_DEFAULTS = {
@@ -63,6 +63,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or path
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` computed once and cut from its lineage by a checkpoint.
+
+    Spark runs the last stage of a checkpointed result twice, once to count it and
+    once to write it, so the rows are cached in between.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint()
+    finally:
+        cached.unpersist()
+
+
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint folder for one run of a job."""
     root = ensure_checkpoint_dir(spark)
