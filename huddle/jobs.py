@@ -13,9 +13,11 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 
 from huddle.operators import analytics as A
+from huddle.operators import changes as C
 from huddle.operators import games as G
 from huddle.operators import lines as L
 from huddle.operators import models as M
+from huddle.operators import plays as Y
 from huddle.operators import profiles as P
 from huddle.operators import ratings as Q
 from huddle.operators import rosters as R
@@ -651,3 +653,56 @@ def export_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "manifest")
     res = X.season_stats_export(tables.play_stats(spark, data_dir), out, ALL_SEASONS, "REG+POST")
     return res.manifest.select("season", "status", "n_rows", "file_name", "error")
+
+
+# ---- plays, changes and lookups -------------------------------------------------
+
+@_job
+def drive_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game split into drives, with plays, yards and how each drive ended."""
+    return Y.drive_summaries(_current(spark, data_dir))
+
+
+@_job
+def passing_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Targets and their results per season, passer and receiver."""
+    return Y.passing_connections(_current(spark, data_dir))
+
+
+@_job
+def penalty_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Penalties told in the play descriptions, one row each."""
+    return Y.penalty_log(tables.play_stats(spark, data_dir))
+
+
+@_job
+def weekly_stats_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player-weeks inserted, updated or deleted by the lines that arrived from 2025-10-01 on."""
+    import datetime as dt
+    return C.weekly_stats_changes(tables.play_stats(spark, data_dir), dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc))
+
+
+@_job
+def outdated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every requested export file, and whether newer data has arrived since the request."""
+    from huddle.plans.outdated import outdated_exports as outdated
+    return outdated(tables.export_requests(spark, data_dir), _current(spark, data_dir),
+                    tables.rosters(spark, data_dir), G.current_games(tables.games(spark, data_dir)))
+
+
+@_job
+def elo_ratings_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team ratings updated game by game, starting anew each season."""
+    return Q.elo_ratings_by_season(_played(spark, data_dir))
+
+
+@_job
+def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per roster player with the latest known details and ids."""
+    return R.player_directory(tables.rosters(spark, data_dir))
+
+
+@_job
+def pass_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pass attempt with the chance of a completion, learned from other seasons."""
+    return M.pass_completion_model(_current(spark, data_dir))

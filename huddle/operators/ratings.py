@@ -1,6 +1,7 @@
-"""Team ratings per season: margin-based ratings and a link-analysis rank.
+"""Team ratings per season: margin-based ratings, a link-analysis rank and game-by-game ratings.
 
-Both are small linear-algebra problems per season. Spark first reduces the
+Both are small linear-algebra problems per season. Game-by-game ratings are an
+ordered pass over each season's games instead. For the former, Spark first reduces the
 games to one row per (season, team, opponent) pair, a table bounded by the
 square of the number of teams however many games there are, and each
 season's pairs are then solved with numpy inside one ``applyInPandas`` task.
@@ -8,6 +9,8 @@ season's pairs are then solved with numpy inside one ``applyInPandas`` task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -99,3 +102,37 @@ def team_power_rank(played: DataFrame) -> DataFrame:
     scores = edges.unionByName(nodes).groupBy("season").applyInPandas(_solve_power, POWER_SCHEMA)
     w = Window.partitionBy("season").orderBy(F.round(F.col("score"), 12).desc())
     return scores.withColumn("rank", F.rank().over(w).cast("int"))
+
+
+ELO_START = 1500.0
+ELO_STEP = 20.0
+ELO_SCHEMA = "game_id BIGINT, team STRING, season INT, rating_before DOUBLE, rating_after DOUBLE"
+
+
+def _rate_games(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Ratings through whole seasons that arrive in order; only one rating per team is kept between batches."""
+    season, ratings = None, {}
+    for pdf in batches:
+        out = []
+        for game, of, home, away, result in pdf.itertuples(index=False):
+            if of != season:
+                season, ratings = of, {}
+            h, a = ratings.get(home, ELO_START), ratings.get(away, ELO_START)
+            gain = ELO_STEP * (result - 1 / (1 + 10 ** ((a - h) / 400)))
+            ratings[home], ratings[away] = h + gain, a - gain
+            out += [(game, home, of, h, h + gain), (game, away, of, a, a - gain)]
+        yield pd.DataFrame(out, columns=["game_id", "team", "season", "rating_before", "rating_after"])
+
+
+def elo_ratings_by_season(played: DataFrame) -> DataFrame:
+    """Ratings of both teams before and after every game, starting anew each season.
+
+    The winner takes points from the loser, more for a result the ratings did not
+    expect. Each season is an ordered pass of its own; seasons are dealt to tasks
+    and read there in order of date, so a task holds ratings, not games.
+    """
+    result = F.when(F.col("result") == "home", 1.0).when(F.col("result") == "tie", 0.5).otherwise(0.0)
+    games = played.where(F.col("home_team") != F.col("away_team"))
+    return (games.select("game_id", "season", "home_team", "away_team", result.alias("result"), "gameday")
+            .repartition("season").sortWithinPartitions("season", "gameday", "game_id").drop("gameday")
+            .mapInPandas(_rate_games, ELO_SCHEMA))

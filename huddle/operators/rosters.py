@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -247,3 +247,47 @@ SELECT s.player_id, s.stat_names, coalesce(r.roster_names, 0) AS roster_names,
   coalesce(r.normalized_roster_names, 0) AS normalized_roster_names
 FROM s LEFT JOIN r ON r.pid = CAST(s.player_id AS VARCHAR)
 WHERE s.stat_names > 1 OR coalesce(r.roster_names, 0) > 1"""
+
+
+DIRECTORY_TEXT = ["position", "team", "college", "espn_id", "sportradar_id", "yahoo_id", "rotowire_id", "pff_id",
+                  "pfr_id", "fantasy_data_id", "sleeper_id", "esb_id"]
+DIRECTORY_COLUMNS = ["full_name", "birth_date", "position", "team", "height", "weight", "college", *DIRECTORY_TEXT[3:]]
+
+
+def player_directory(rosters: DataFrame) -> DataFrame:
+    """One record per roster player, each column from the player's latest row that has a value for it.
+
+    Rows are merged column by column, so a later row with gaps never erases what
+    an earlier one told. Later means season, then week, then time of loading; of
+    values that still differ, the smallest counts. Players are aggregated before
+    the shuffle, and repeated rows change nothing.
+    """
+    def text(c: Column) -> Column:
+        return F.nullif(strip_ws(c), F.lit(""))
+
+    known = rosters.withColumns({
+        "gsis_id": text(F.col("gsis_id")), "full_name": text(nfc(squeeze_name(F.col("full_name")))),
+        **{c: text(F.col(c)) for c in DIRECTORY_TEXT}})
+    # Ascending, so that the latest row comes first and then the smallest value; a missing week comes last.
+    order = [(-F.col("season")).alias("s"), F.coalesce(-F.col("week").cast("bigint"), F.lit(2**40)).alias("w"),
+             F.coalesce(-F.unix_micros("loaded_at"), F.lit(2**62)).alias("l")]
+
+    def latest(c: str) -> Column:
+        return F.min(F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("value"))))["value"].alias(c)
+
+    return (known.where(F.col("gsis_id").isNotNull()).groupBy("gsis_id")
+            .agg(*map(latest, DIRECTORY_COLUMNS), F.min("season").alias("first_season"),
+                 F.max("season").alias("last_season")))
+
+
+def _latest_sql(column: str, value: str) -> str:
+    order = f"season DESC, week DESC NULLS LAST, loaded_at DESC, {value}"
+    return f"first({value} ORDER BY {order}) FILTER ({value} IS NOT NULL) AS {column}"
+
+
+# Reference SQL: every column's first value in order of recency.
+PLAYER_DIRECTORY_SQL = """SELECT trim(gsis_id) AS gsis_id, {columns}, min(season) AS first_season,
+  max(season) AS last_season
+FROM rosters WHERE trim(gsis_id) <> '' GROUP BY trim(gsis_id)""".format(columns=", ".join(
+    _latest_sql(c, {"full_name": r"nullif(nfc_normalize(regexp_replace(trim(full_name), '\s+', ' ', 'g')), '')",
+                    **{t: f"nullif(trim({t}), '')" for t in DIRECTORY_TEXT}}.get(c, c)) for c in DIRECTORY_COLUMNS))

@@ -6,9 +6,12 @@ import pytest
 
 from huddle import jobs
 from huddle.operators import analytics as A
+from huddle.operators import changes as C
 from huddle.operators import games as G
 from huddle.operators import lines as L
+from huddle.operators import plays as Y
 from huddle.operators import rosters as R
+from huddle.plans import outdated as U
 from huddle.plans import requests as Q
 from tests.compare import assert_same
 
@@ -82,6 +85,11 @@ CASES = {
     "roster_ingest": R.ROSTER_INGEST_SQL,
     "player_name_variants": R.PLAYER_NAME_VARIANTS_SQL,
     "export_request_validation": Q.EXPORT_REQUEST_VALIDATION_SQL,
+    "drive_summaries": Y.DRIVE_SUMMARIES_SQL,
+    "passing_connections": Y.PASSING_CONNECTIONS_SQL,
+    "weekly_stats_changes": C.WEEKLY_STATS_CHANGES_SQL,
+    "player_directory": R.PLAYER_DIRECTORY_SQL,
+    "outdated_exports": U.OUTDATED_EXPORTS_SQL,
 }
 
 
