@@ -83,6 +83,13 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return join_path(root, "runs", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` as a table written once to the shared work folder, for results that several later steps read."""
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_path(root: str, *parts: str) -> str:
     """Join path parts for local paths and URIs alike."""
     if "://" in root or root.startswith("file:"):
