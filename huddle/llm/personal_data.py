@@ -24,20 +24,22 @@ from pyspark.sql import functions as F
 from huddle.session import join_path, written
 
 # Patterns start only where a run of their first characters starts, or where the match before ended (\G), and never
-# give characters back (++), so that long runs without a match are read once.
+# give characters back (++), so that long runs without a match are read once. A look at the first character comes
+# first, as it fails soonest.
 _LOCAL = r"[A-Za-z0-9._%+-]"
 _LABEL = r"[A-Za-z0-9-]++"
 KNOWN = {
-    "email": rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}(?:\.{_LABEL})++",
-    "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "email": rf"(?={_LOCAL})(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}(?:\.{_LABEL})++",
+    "ip": r"(?=[0-9])(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+NEEDED = {"email": "@", "phone": "+"}  # texts without it are not searched
 _WORD = r"\p{Lu}\p{Ll}{1,20}"
 CANDIDATES = {
-    "local_phone": r"(?<![0-9+.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
-    "identity": r"(?<![0-9A-Za-z-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7})(?![0-9A-Za-z-])",
-    "person": rf"(?<!\p{{L}}){_WORD}(?:\x20{_WORD}){{1,2}}(?!\p{{L}})",
+    "local_phone": r"(?=[(0-9])(?<![0-9+.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
+    "identity": r"(?=[0-9A-Z])(?<![0-9A-Za-z-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7})(?![0-9A-Za-z-])",
+    "person": rf"(?=\p{{Lu}})(?<!\p{{L}}){_WORD}(?:\x20{_WORD}){{1,2}}(?!\p{{L}})",
 }
 KINDS = [*KNOWN, *CANDIDATES]
 # Common given names.
@@ -91,7 +93,9 @@ def locate(rows: DataFrame, patterns: dict[str, str]) -> DataFrame:
     give the offsets.
     """
     text = F.col("text")
-    found = rows.withColumns({k: F.regexp_extract_all(text, F.lit(p), F.lit(0)) for k, p in patterns.items()})
+    none = F.array().cast("array<string>")
+    found = rows.withColumns({k: F.when(text.contains(NEEDED.get(k, "")), F.regexp_extract_all(
+        text, F.lit(p), F.lit(0))).otherwise(none) for k, p in patterns.items()})
     found = found.withColumns({f"{k}_gaps": F.when(F.size(k) > 0, F.split(text, p)) for k, p in patterns.items()})
     found = found.withColumns({f"{k}_at": F.when(F.size(k) > 0, running_totals(F.zip_with(
         k, f"{k}_gaps", lambda match, gap: F.coalesce(F.char_length(match), F.lit(0)) + F.char_length(gap))))
