@@ -28,27 +28,32 @@ def document_key() -> Column:
     return F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """(key, row): every row as a whole, so that no column of the caller's clashes with the key."""
+    return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near duplicates, the document with the smallest id; one without an id only if none has one."""
-    keyed = docs.withColumn("_key", document_key())
-    groups = jaccard_join.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias("_key"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key")).alias("first")
-    kept = keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component_id").agg(first).select("first._key")
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    groups = jaccard_join.near_duplicates(docs.select(document_key().alias("doc_id"), "text"))
+    ids = docs.select(document_key().alias("key"), "doc_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
+    kept = ids.join(groups.select(F.col("doc_id").alias("key"), "component_id"), "key")
+    kept = kept.groupBy("component_id").agg(first).select("first.key")
+    return keyed(docs).join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    keyed = docs.withColumn("_key", document_key())
-    leaks = decontamination.find_leaks(keyed.select(F.col("_key").alias("doc_id"), "text"),
+    leaks = decontamination.find_leaks(docs.select(document_key().alias("doc_id"), "text"),
                                        spark.read.parquet(join_path(folder, "benchmark.parquet")))
-    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
+    return keyed(docs).join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The corpus mixed to the sources' target weights, one row per piece of a document."""
-    return Mix(docs).texts()
+    """The corpus mixed to the sources' target weights, one row per piece of a document, in the order of the mix."""
+    mixed = Mix(docs).texts()
+    return mixed.repartition("shard").sortWithinPartitions("shard", "order").select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

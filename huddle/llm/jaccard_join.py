@@ -5,14 +5,18 @@ bounds its distance to everything else near that pivot. Most documents share no
 shingle and are at distance 1 from each other and from any pivot, where these
 bounds say nothing; so the space is first divided by the shingles a pair must
 share. Each document is entered under its rarest shingles, as many as
-guarantee that two similar documents meet under one of them. Then:
+guarantee that two similar documents meet under one of them. Documents with equal
+sets meet everywhere, so one of them stands for all. Then:
 
 1. Every document is compared with the pivot it meets most often. Those within
    reach belong to the pivot's region, in one group, and need no comparison
    among themselves.
-2. Where regions of different groups meet, documents are compared with the
-   pivots of the other regions.
-3. A document beyond the reach of such a pivot, but not beyond twice the reach,
+2. Where groups still meet, documents outside the largest group under a shingle
+   are compared with another member of it, a new pivot. This is repeated while it
+   joins groups, each time with the documents that are left.
+3. Where regions of different groups still meet, the documents of the smaller one
+   are compared with the pivot of the larger one.
+4. A document beyond the reach of such a pivot, but not beyond twice the reach,
    is a boundary document: it is compared with those members of the region that
    the triangle inequality leaves possible.
 
@@ -31,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from huddle.functions.components import connected_components
-from huddle.llm.text_hashes import ngram_hashes, shingle_set, utf8, word_hashes
+from huddle.llm.text_hashes import mix, ngram_hashes, shingle_set, utf8, word_hashes
 from huddle.session import join_path, work_dir
 
 MIN_SIMILARITY = 75  # percent
@@ -89,24 +93,27 @@ def rare_shingles(found: np.ndarray, counters: np.ndarray) -> np.ndarray:
 
 
 def meetings(docs: DataFrame) -> DataFrame:
-    """(shingle, position, doc_id, n_shingles, pivot): where documents meet, and the smallest doc_id there.
+    """(shingle, position, doc_id, n_shingles, same, pivot): where documents meet, and the smallest doc_id there.
 
-    ``position`` counts the document's rarer shingles.
-    Each document also has one row without a shingle, which carries its set size.
+    ``position`` counts the document's rarer shingles, and ``same`` is a digest of its
+    set. Of documents with equal sets only the smallest doc_id is listed.
+    Each document also has one row without a shingle, which carries its set size and digest.
     """
     counters = shingle_counters(docs)
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
-            keys, sizes, found = [], [], []
+            keys, sizes, digests, found = [], [], [], []
             for text in utf8(batch.column(1)):
                 shingles = shingle_set(text)
                 keys.append(rare_shingles(shingles, counters.value) if len(shingles) else shingles)
                 sizes.append(len(shingles))
+                digests.append(int(mix(shingles).sum(dtype=np.uint64).view(np.int64)))
                 found.append(len(keys[-1]))
             rows = np.repeat(np.arange(len(found)), found)
-            of_doc = pa.record_batch([batch.column(0), pa.array(sizes, pa.int64())], ["doc_id", "n_shingles"])
-            names = ["shingle", "position", "doc_id", "n_shingles"]
+            of_doc = pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64())],
+                                     ["doc_id", "n_shingles", "same"])
+            names = ["shingle", "position", "doc_id", "n_shingles", "same"]
             none = [pa.nulls(len(found), pa.int64()), pa.nulls(len(found), pa.int32())]
             yield pa.record_batch([*none, *of_doc.columns], names)
             if len(rows):
@@ -117,12 +124,15 @@ def meetings(docs: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     entered = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        enter, f"shingle long, position int, doc_id {kind}, n_shingles long")
+        enter, f"shingle long, position int, doc_id {kind}, n_shingles long, same long")
     # Rows without a shingle are spread by document, not gathered under null.
-    place = F.coalesce("shingle", F.xxhash64("doc_id"))
-    there = Window.partitionBy(place, F.col("shingle").isNull())
+    entered = entered.withColumn("place", F.coalesce("shingle", F.xxhash64("doc_id"))).repartition("place")
+    alone = F.when(F.col("shingle").isNull(), F.col("doc_id")).alias("alone")
+    entered = entered.groupBy("place", "shingle", "n_shingles", "same", alone).agg(
+        F.min("doc_id").alias("doc_id"), F.min("position").alias("position"))
+    there = Window.partitionBy("place", F.col("shingle").isNull())
     met = entered.withColumns({"pivot": F.min("doc_id").over(there), "others": F.max("doc_id").over(there)})
-    return met.where("shingle is null or pivot <> others").drop("others")
+    return met.where("shingle is null or pivot <> others").drop("others", "place", "alone")
 
 
 def _texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -192,6 +202,70 @@ def boundary_pairs(outside: DataFrame, members: DataFrame, met: DataFrame) -> Da
     return left.join(right, same & fits).select("a", "member").distinct()
 
 
+def regrouped(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
+    """``rows`` with the group of the column ``node`` as ``name``: the node itself where it has no links."""
+    of = groups.select(F.col("node").alias("_node"), F.col("component").alias("_of"))
+    joined = rows.join(of, F.col(node) == F.col("_node"), "left")
+    return joined.withColumn(name, F.coalesce("_of", node)).drop("_node", "_of")
+
+
+def unsettled(met: DataFrame, groups: DataFrame, node: str) -> DataFrame:
+    """The meetings under shingles where documents of several groups meet, with each one's ``group``."""
+    placed = regrouped(met, groups, node, "group")
+    mixed = placed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    return _stored(placed.join(mixed.where("low <> high").select("shingle"), "shingle"), "unsettled-meetings")
+
+
+def new_pivots(placed: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b): a document, and the member of another group that it shares most shingles with.
+
+    Under each shingle the group with most documents offers one member, drawn by a
+    hash that changes with ``turn``; the documents of the other groups look at it. So
+    the pairs grow with the documents and not with the groups that meet.
+    """
+    drawn = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("draw"), F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"))
+    offers = placed.groupBy("shingle", "group").agg(F.count("*").alias("n"), F.min(drawn).alias("offer"))
+    largest = offers.groupBy("shingle").agg(F.max(F.struct("n", F.col("group").alias("of"), "offer")).alias("most"))
+    seen = placed.join(largest, "shingle").where(F.col("group") != F.col("most.of")).select(
+        F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), "most.offer.b", "most.offer.n_b")
+    shared = seen.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
+    # Similar documents usually share most of their rarest shingles, a quarter of all; pairs that don't are left to
+    # the later steps.
+    likely = 6 * F.col("shared") >= F.greatest("n_a", "n_b")
+    return shared.where(likely).groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best")).select("a", "best.b")
+
+
+def region_pairs(placed: DataFrame, centers: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a document and the pivot of a region of another group that may hold similar ones.
+
+    Of two regions only the smaller one's documents are paired. A document that is similar to a
+    member of the larger region lies within twice the reach of its pivot, so no link is lost.
+
+    Similar sets share 3/7 of their summed size, so the first shingle they have in common, in
+    order of rarity, must leave that many in both. This bounds the size of the other set from the
+    position of the shingle, and rules out nearly all that meet under a widespread one. The pairs
+    left must also meet under as many shingles as similar documents do.
+    """
+    sizes = centers.groupBy("center").agg(F.count("*").alias("members"))
+    placed = placed.join(centers.select("doc_id", "center"), "doc_id", "left").withColumn("center", F.coalesce("center", "doc_id"))
+    size = F.col("n_shingles")
+    placed = placed.join(sizes, "center", "left").withColumns({
+        "rank": F.struct(F.coalesce("members", F.lit(0)), "center"), "limit": 7 * (size - F.col("position")) / 3 - size + 1e-6})
+    regions = placed.groupBy("shingle", F.col("center").alias("b"), F.col("group").alias("group_b"), F.col("rank").alias("rank_b")).agg(
+        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.max("limit").alias("limit_b"))
+    fits = ((100 * size >= MIN_SIMILARITY * F.col("least")) & (100 * F.col("most") >= MIN_SIMILARITY * size)
+            & (F.col("least") <= F.col("limit")) & (size <= F.col("limit_b")))
+    across = placed.join(regions, "shingle").where(
+        (F.col("group") != F.col("group_b")) & (F.col("rank") < F.col("rank_b")) & fits)
+    pairs = _stored(across.select(F.col("doc_id").alias("a"), "b").distinct(), "region-candidates")
+    of_a = pairs.join(placed.select(F.col("doc_id").alias("a"), "shingle", "n_shingles"), "a")
+    shared = of_a.join(regions.select("shingle", "b", "least", "most"), ["shingle", "b"]).groupBy("a", "b").agg(
+        F.count("*").alias("shared"), F.first("n_shingles").alias("n"), F.min("least").alias("least"),
+        F.max("most").alias("most"))
+    enough = F.least(least_shared(F.col("n"), F.col("least")), least_shared(F.col("n"), F.col("most")))
+    return shared.where(F.col("shared") >= enough - 1e-6).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
@@ -202,8 +276,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     repeat a doc_id count as one document. Other columns are not read.
     """
     met = _stored(meetings(docs.where("doc_id is not null")), "shingle-meetings")
-    documents = met.where("shingle is null").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    met = met.where("shingle is not null")
+    documents = met.where("shingle is null").groupBy("doc_id").agg(F.max(F.struct("n_shingles", "same")).alias("set"))
+    documents = documents.select("doc_id", "set.*")
+    met = met.where("shingle is not null").drop("same")
     docs = docs.select("doc_id", "text")
 
     # 1. One pivot for each document that shares a good part of its rarest shingles with one.
@@ -212,45 +287,49 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = first.where(40 * F.col("shared") >= F.col("n")).groupBy(F.col("doc_id").alias("a")).agg(
         F.max(F.struct("shared", "pivot")).alias("best")).select("a", F.col("best.pivot").alias("b"))
     near = _stored(distances(first, docs), "pivot-distances")
-    links = near.where(F.col("distance") <= REACH)
-    groups = connected_components(links, "a", "b")
 
-    # 2. Pivots of other groups met under a shingle.
-    def grouped(rows: DataFrame, node: str, name: str) -> DataFrame:
-        return rows.join(groups.select(F.col("node").alias(node), F.col("component").alias("_of")), node, "left"
-                         ).withColumn(name, F.coalesce("_of", node)).drop("_of")
-
-    center = links.select(F.col("a").alias("doc_id"), F.col("b").alias("center"), "distance")
-    placed = grouped(met.drop("pivot", "position"), "doc_id", "group").join(center, "doc_id", "left")
-    # Equal sets meet the same documents, so their pivot stands for them.
-    placed = placed.where("distance is null or distance > 0").withColumn("center", F.coalesce("center", "doc_id"))
-    mixed = placed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    placed = _stored(placed.join(mixed.where("low <> high").select("shingle"), "shingle"), "unsettled-meetings")
-    regions = placed.groupBy("shingle", F.col("center").alias("b"), F.col("group").alias("group_b")).agg(
-        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    size, least, most = F.col("n_shingles"), F.col("least"), F.col("most")
-    fits = (100 * size >= MIN_SIMILARITY * least) & (100 * most >= MIN_SIMILARITY * size)
-    across = placed.join(regions, "shingle").where((F.col("group") != F.col("group_b")) & fits)
-    across = across.groupBy(F.col("doc_id").alias("a"), "b").agg(
-        F.count("*").alias("shared"), F.first("n_shingles").alias("n_shingles"),
-        F.min("least").alias("least"), F.max("most").alias("most"))
-    across = _stored(across.where(F.col("shared") >= F.least(
-        least_shared(size, least), least_shared(size, most)) - 1e-6).select("a", "b"), "region-pairs")
+    # 2. New pivots, as long as a good part of the documents compared finds a group.
+    placed, node, turn = met.drop("pivot"), "doc_id", 0
+    while True:
+        links = near.where(F.col("distance") <= REACH)
+        groups = connected_components(links, "a", "b")
+        placed, node, turn = unsettled(placed, groups, node), "group", turn + 1
+        pairs = _stored(new_pivots(placed, turn).join(near.select("a", "b"), ["a", "b"], "left_anti"), "new-pivots")
+        found = _stored(distances(pairs, docs), "pivot-distances")
+        near = near.unionByName(found)
+        joined = found.where(F.col("distance") <= REACH).count()
+        if not joined:
+            break
+        if 10 * joined < pairs.count():
+            groups = connected_components(near.where(F.col("distance") <= REACH), "a", "b")
+            placed = unsettled(placed, groups, node)
+            break
+
+    # 3. Documents of smaller regions and pivots of larger ones. A document belongs to its nearest pivot.
+    centers = near.where(F.col("distance") <= REACH).groupBy(F.col("a").alias("doc_id")).agg(
+        F.min(F.struct("distance", "b")).alias("c")).select("doc_id", F.col("c.b").alias("center"), "c.distance")
+    centers = _stored(centers, "regions")
+    across = _stored(region_pairs(placed, centers), "region-pairs")
     more = _stored(distances(across.join(near.select("a", "b"), ["a", "b"], "left_anti"), docs), "region-distances")
     # Of the pairs measured before, only those whose region shares enough with the document can still link.
     more = more.unionByName(near.where(F.col("distance") > REACH).join(across, ["a", "b"], "left_semi"))
-    links = links.unionByName(more.where(F.col("distance") <= REACH))
+    links = near.where(F.col("distance") <= REACH).unionByName(more.where(F.col("distance") <= REACH))
     groups = connected_components(links, "a", "b")
 
-    # 3. Boundary documents and the members that the triangle inequality leaves.
-    members = near.where((F.col("distance") <= REACH) & (F.col("distance") > 0)).select(
-        F.col("a").alias("member"), "b", F.col("distance").alias("inner"))
+    # 4. Boundary documents and the members that the triangle inequality leaves.
+    members = centers.select(F.col("doc_id").alias("member"), F.col("center").alias("b"), F.col("distance").alias("inner"))
     window = boundary_pairs(more.where(F.col("distance") > REACH), members, met)
-    window = grouped(grouped(window.select("a", F.col("member").alias("b")), "a", "group_a"), "b", "group_b")
+    window = window.select("a", F.col("member").alias("b"))
+    window = regrouped(regrouped(window, groups, "a", "group_a"), groups, "b", "group_b")
     window = window.where("group_a <> group_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     last = distances(sharing_enough(window.distinct(), met), docs).where(F.col("distance") <= REACH)
     groups = connected_components(links.unionByName(last), "a", "b")
-    return grouped(documents, "doc_id", "component_id").select("doc_id", "n_shingles", "component_id")
+
+    # Documents with equal sets follow the one that stood for them.
+    standing = documents.where("n_shingles > 0").groupBy("n_shingles", "same").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    documents = documents.join(standing, ["n_shingles", "same"], "left").withColumn("first", F.coalesce("first", "doc_id"))
+    return regrouped(documents, groups, "first", "component_id").select("doc_id", "n_shingles", "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

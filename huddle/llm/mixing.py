@@ -119,7 +119,10 @@ class Mix:
         row per source comes to the driver.
         """
         self.spark, self.block_words, self.seed = docs.sparkSession, block_words, seed
-        docs = docs.withColumns({"_size": word_count(), "_source": source_key()})
+        # The caller's other columns travel as one value, so that none of them clashes with the plan's.
+        self.columns = docs.columns
+        rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+        docs = docs.select("doc_id", "text", rest.alias("_rest"), word_count().alias("_size"), source_key().alias("_source"))
         found = docs.groupBy("_source").agg(F.sum("_size").alias("size"), F.count("*").alias("rows")).collect()
         found.sort(key=lambda row: (row["_source"] == "", row["_source"]))
         self.sizes = np.array([row["size"] for row in found], dtype=np.int64)
@@ -169,9 +172,11 @@ class Mix:
                             (end - F.greatest(before, F.col("_block") * words)).alias("n_words"))
 
     def texts(self) -> DataFrame:
-        """The mixed text: the columns of the documents, one row per piece of a taken block.
+        """The mixed text: (shard, order, row), one row per piece of a taken block.
 
-        ``text`` is the piece; ``n_chars``, where there is such a column, its length.
+        ``order`` is the place of the block among those drawn for its output shard.
+        ``row`` has the columns of the documents: ``text`` is the piece, and
+        ``n_chars``, where there is such a column, its length.
         """
         words = self.block_words
 
@@ -181,14 +186,19 @@ class Mix:
             return pa.array([[p.decode() for p in cut_words(t, b % words, words)] for t, b in rows],
                             pa.list_(pa.string()))
 
-        own = [c for c in self.packed.columns if not c.startswith("_")]
         cuts = self.packed.where("_size > 0").withColumn("_cuts", cut("text", "_before")).drop("text")
-        parts = cuts.select(*(F.col(c) for c in own if c != "text"), "_source", "_before",
-                            F.posexplode("_cuts").alias("_place", "text"))
+        parts = cuts.select("_rest", "_source", "_before", F.posexplode("_cuts").alias("_place", "text"))
         parts = parts.withColumn("_block", F.floor(F.col("_before") / words) + F.col("_place"))
-        if "n_chars" in own:
-            parts = parts.withColumn("n_chars", F.char_length("text").cast(self.packed.schema["n_chars"].dataType))
-        return parts.join(self.slots().select("_source", "_block"), ["_source", "_block"]).select(*own)
+
+        def column(name: str) -> Column:
+            if name == "text":
+                return F.col("text")
+            own = F.col("_rest").getField(name)
+            kind = self.packed.schema["_rest"].dataType
+            return (F.char_length("text").cast(kind[name].dataType) if name == "n_chars" else own).alias(name)
+
+        row = F.struct(*map(column, self.columns)).alias("row")
+        return parts.join(self.slots(), ["_source", "_block"]).select("shard", "order", row)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,6 +64,7 @@ FEATURES = 1024  # hashed features of the classifier, for each kind
 LEAST_CHANCE = 0.9
 PRIOR_TRUST = {"speaks for": (0.6, 0.1), "speaks against": (0.1, 0.6)}  # chance of the vote for personal and other spans
 PRIOR_VOTES = 20.0
+PRIOR_SHARE = 0.1  # of the candidates
 
 
 def running_totals(lengths: Column) -> Column:
@@ -97,9 +98,11 @@ def locate(rows: DataFrame, patterns: dict[str, str]) -> DataFrame:
     found = rows.withColumns({k: F.when(text.contains(NEEDED.get(k, "")), F.regexp_extract_all(
         text, F.lit(p), F.lit(0))).otherwise(none) for k, p in patterns.items()})
     found = found.withColumns({f"{k}_gaps": F.when(F.size(k) > 0, F.split(text, p)) for k, p in patterns.items()})
-    found = found.withColumns({f"{k}_at": F.when(F.size(k) > 0, running_totals(F.zip_with(
-        k, f"{k}_gaps", lambda match, gap: F.coalesce(F.char_length(match), F.lit(0)) + F.char_length(gap))))
+    # A column of its own, as functions over arrays compute an expression anew for every entry.
+    found = found.withColumns({f"{k}_long": F.zip_with(
+        k, f"{k}_gaps", lambda match, gap: F.coalesce(F.char_length(match), F.lit(0)) + F.char_length(gap))
         for k in patterns})
+    found = found.withColumns({f"{k}_at": F.when(F.size(k) > 0, running_totals(F.col(f"{k}_long"))) for k in patterns})
 
     def span(kind: str):
         gaps, at = F.col(f"{kind}_gaps"), F.col(f"{kind}_at")
@@ -110,7 +113,7 @@ def locate(rows: DataFrame, patterns: dict[str, str]) -> DataFrame:
                             F.right(gaps[i], F.lit(40)).alias("before"), F.left(gaps[i + 1], F.lit(40)).alias("after"))
         return F.transform(kind, build)
 
-    return found.withColumns({k: span(k) for k in patterns}).drop(*(f"{k}_{c}" for k in patterns for c in ("gaps", "at")))
+    return found.withColumns({k: span(k) for k in patterns}).drop(*(f"{k}_{c}" for k in patterns for c in ("gaps", "long", "at")))
 
 
 def _digits(value: Column) -> Column:
@@ -174,23 +177,25 @@ def features(kind: str, span: Column) -> Column:
 def trust(counts: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
     """The chance that a combination of votes means personal data, by expectation maximisation over all counts.
 
-    A labeler's chances of each vote, for personal and for other spans, start from a
-    prior that keeps some weight, and a labeler never counts against what it says.
+    The share of personal spans, and a labeler's chances of each vote, are halfway between
+    a prior and what the counts say: where only one labeler tells spans apart, counts alone
+    settle nothing. A labeler never counts against what it says.
     """
     n = len(LABELERS)
     start = [{1: (PRIOR_TRUST["speaks for"][c]), -1: PRIOR_TRUST["speaks against"][c], 0: 0.3} for c in (0, 1)]
     chance = [[dict(start[c]) for _ in range(n)] for c in (0, 1)]
-    share, total = 0.1, sum(counts.values())
+    share, total = PRIOR_SHARE, sum(counts.values())
     posterior: dict[tuple[int, ...], float] = {}
     for _ in range(rounds):
         for said in counts:
             yes, no = (math.log(p) + sum(math.log(chance[c][i][v]) for i, v in enumerate(said))
                        for c, p in ((0, share), (1, 1 - share)))
             posterior[said] = 1 / (1 + math.exp(min(700.0, no - yes)))
-        share = (sum(k * posterior[said] for said, k in counts.items()) + 1) / (total + 10)
+        share = (PRIOR_SHARE + sum(k * posterior[said] for said, k in counts.items()) / max(1, total)) / 2
         for i in range(n):
             for c in (0, 1):
-                weight = {v: PRIOR_VOTES * start[c][v] for v in (1, 0, -1)}
+                mass = sum(k * (posterior[said] if c == 0 else 1 - posterior[said]) for said, k in counts.items())
+                weight = {v: (PRIOR_VOTES + mass) * start[c][v] for v in (1, 0, -1)}
                 for said, k in counts.items():
                     weight[said[i]] += k * (posterior[said] if c == 0 else 1 - posterior[said])
                 chance[c][i] = {v: w / sum(weight.values()) for v, w in weight.items()}
@@ -257,7 +262,8 @@ def find(docs: DataFrame, model: dict[str, list[float]], text_col: str = "text")
         return marked(kind, F.filter(kind, personal))
 
     found = found.withColumn("known", F.concat(*map(known, KNOWN)))
-    return found.select("row.*", F.concat("known", *map(added, CANDIDATES)).alias("personal_data"))
+    found = found.select("row", F.concat("known", *map(added, CANDIDATES)).alias("personal_data"))
+    return found.select("row.*", "personal_data")
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

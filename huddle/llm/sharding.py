@@ -62,7 +62,9 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, samples_per_shard: int
     range, both bounded by ``shards * samples_per_shard``.
     """
     docs = docs.drop("shard", "slot")
-    keyed = docs.withColumns({"_text_key": F.xxhash64("text"), "_row_key": F.xxhash64("doc_id", "text", F.lit(3))})
+    # The caller's columns travel as one value, so that none of them clashes with the keys.
+    keyed = docs.select(F.struct("*").alias("row"), "text", F.xxhash64("text").alias("_text_key"),
+                        F.xxhash64("doc_id", "text", F.lit(3)).alias("_row_key"))
     measured = keyed.select("_text_key", "_row_key", row_size().alias("size"))
     n_rows, total = measured.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     draws = shards * samples_per_shard
@@ -84,9 +86,9 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, samples_per_shard: int
         at = np.searchsorted(starts, text_key.to_numpy(), side="right")
         return pd.Series(shard_of[first[at] + row_key.to_numpy() % pieces[at]])
 
-    placed = keyed.withColumn("shard", shard("_text_key", "_row_key"))
+    placed = keyed.drop("text").withColumn("shard", shard("_text_key", "_row_key"))
     return with_running_totals(placed, "shard", ["_text_key", "_row_key"], {"slot": F.lit(1).cast("long")},
-                               n_rows).drop("_text_key", "_row_key")
+                               n_rows).select("row.*", "shard", "slot")
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

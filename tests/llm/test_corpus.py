@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from huddle.functions.components import connected_components
@@ -166,7 +167,16 @@ def test_targets_and_permutations():
 def test_mixed_texts(spark):
     rows, docs = corpus(spark)
     plan = mixing.Mix(docs, block_words=16)
-    mixed = plan.texts()
+    placed = plan.texts()
+    assert placed.columns == ["shard", "order", "row"]
+    # Every output shard holds the blocks that were drawn for it, source by source.
+    blocks = plan.slots().groupBy("shard", "_source").count().collect()
+    assert {(r["shard"], r["_source"]): r["count"] for r in blocks} == {
+        (shard, plan.keys[k]): int(n) for (shard, k), n in np.ndenumerate(plan.counts) if n}
+    drawn = {(r["shard"], r["order"]): r["_source"] for r in plan.slots().collect()}
+    assert all(drawn[r["shard"], r["order"]] == ("" if r["row"]["source"] is None else "=" + r["row"]["source"])
+               for r in placed.collect())
+    mixed = placed.select("row.*")
     assert mixed.columns == docs.columns
     taken = Counter()
     for r in mixed.collect():
@@ -181,6 +191,19 @@ def test_mixed_texts(spark):
     assert mixing.Mix(docs.limit(0)).texts().count() == 0
 
 
+def test_columns_of_the_caller_pass_every_stage(spark, scratch):
+    rows, docs = corpus(spark, 30)
+    extra = {name: F.concat(F.lit(name), F.col("doc_id")) for name in
+             ("_key", "key", "row", "_doc_id", "_slice", "_extra", "_size", "_source", "order", "first", "same", "_rest")}
+    docs = docs.drop("shard").withColumns(extra)
+    docs.select("doc_id", F.lit(1).alias("quality")).limit(0).write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, scratch)
+        found = docs.select("doc_id", *extra).collect()
+        assert found and all(r[c] == f"{c}{r['doc_id']}" for r in found for c in extra), name
+
+
 def test_pipeline_stages_on_odd_and_empty_tables(spark, scratch):
     rows, docs = corpus(spark, 60)
     docs = docs.unionByName(docs.where("doc_id in (3, 60)")).unionByName(
