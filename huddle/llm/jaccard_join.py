@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from huddle.functions.components import connected_components
-from huddle.llm.text_hashes import mix, ngram_hashes, shingle_set, utf8, word_hashes
+from huddle.llm.text_hashes import give_back_memory, mix, ngram_hashes, shingle_set, utf8, word_hashes
 from huddle.session import join_path, work_dir
 
 MIN_SIMILARITY = 75  # percent
@@ -66,6 +66,7 @@ def shingle_counters(docs: DataFrame) -> Broadcast:
                 words = word_hashes(text, fold_case=True)
                 bucket = ngram_hashes(words, 5) & np.uint64(COUNTERS - 1)
                 np.add.at(total, bucket.astype(np.int64), np.uint32(1))
+        give_back_memory()
         yield pa.record_batch([pa.array(range(COUNTER_PARTS), pa.int32()),
                                pa.array([part.tobytes() for part in total.reshape(-1, width)])], ["part", "counts"])
 
@@ -121,6 +122,7 @@ def meetings(docs: DataFrame) -> DataFrame:
                 position = np.concatenate([np.arange(n, dtype=np.int32) for n in found])
                 yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(position),
                                        *met.columns], names)
+        give_back_memory()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     entered = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
@@ -156,6 +158,7 @@ def distances(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             union = len(a) + len(b) - shared
             near = 100 * shared >= MIN_SIMILARITY * union
             out.append(min(REACH, 1 - shared / union) if near else max(1 - shared / union, REACH + 1e-12))
+        give_back_memory()
         return pa.array(out, pa.float64())
 
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))

@@ -61,7 +61,7 @@ AGAINST = {
 }
 LABELERS = ["form", "gazetteer", "before", "after"]
 FEATURES = 1024  # hashed features of the classifier, for each kind
-LEAST_CHANCE = 0.9
+LEAST_CHANCE = 0.5  # a candidate must be likelier personal than not
 PRIOR_TRUST = {"speaks for": (0.6, 0.1), "speaks against": (0.1, 0.6)}  # chance of the vote for personal and other spans
 PRIOR_VOTES = 20.0
 PRIOR_SHARE = 0.1  # of the candidates

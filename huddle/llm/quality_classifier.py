@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.llm import linear
-from huddle.llm.text_hashes import ngram_hashes, word_hashes
+from huddle.llm.text_hashes import give_back_memory, ngram_hashes, word_hashes
 from huddle.session import join_path
 
 KEEP_SCORE = 0.3
@@ -48,7 +48,9 @@ def score(docs: DataFrame, model: linear.LinearModel) -> DataFrame:
 
     @F.pandas_udf("double")
     def scorer(texts):
-        return texts.map(lambda t: float(linear.sigmoid(linear.logit(shared.value, word_ngrams(t)))))
+        scores = texts.map(lambda t: float(linear.sigmoid(linear.logit(shared.value, word_ngrams(t)))))
+        give_back_memory()
+        return scores
 
     return docs.withColumn("quality_score", scorer(F.coalesce(F.col("text"), F.lit("")).cast("binary")))
 

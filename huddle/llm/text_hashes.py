@@ -8,6 +8,7 @@ words, so memory follows the number of words and not eight bytes per byte.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,6 +48,14 @@ def utf8(texts: pa.Array) -> Iterator[bytes | None]:
         yield text.as_py()
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: a worker stays alive beside its executor while other stages run."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim is not None:
+        trim(0)
+
+
 def is_space(text: bytes) -> np.ndarray:
     """Which bytes of the text are white space."""
     return _IS_SPACE[np.frombuffer(text, dtype=np.uint8)]

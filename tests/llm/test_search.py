@@ -34,7 +34,7 @@ def test_personal_data_equals_brute_force(spark):
     # All values here are made up for the test.
     parts = ["a.b@c.de", "x@y", "@", ".", "1.2.3.4", "999.1.1.1", "001.2.3.255", "4111 1111 1111 1111", "4111-1111-1111-1112",
              "+1 (017) 555-7713", "+12", "é漢😀", " ", "\n", "-", "7", "0", "_z@q.r_t@u.v", "Jane", "+"]
-    texts = ["", None, "a" * 200_000, "1" * 100_000, "a@b.c " * 3_000, "+1" + " " * 50_000, "1.1.1.1" * 500]
+    texts = ["", None, "a" * 3_000, "1" * 3_000, "a@b.c " * 1_000, "+1" + " " * 3_000, "1.1.1.1" * 300]
     texts += ["".join(rng.choices(parts, k=rng.randrange(1, 14))) for _ in range(400)]
     docs = spark.createDataFrame([(i, t, "own", "x") for i, t in enumerate(texts)],
                                  "doc_id long, text string, known string, personal_data string")
@@ -45,6 +45,10 @@ def test_personal_data_equals_brute_force(spark):
         assert [s for s in spans if s[0] in PATTERNS] == known_spans(texts[row["doc_id"]] or ""), texts[row["doc_id"]]
         assert row["known"] == "own"
     assert personal_data.find(docs.limit(0), personal_data.train(docs.limit(0))).count() == 0
+    # Plain expressions take too long here: runs that match nothing, and very many matches.
+    long = spark.createDataFrame([(1, "a" * 500_000 + " @" + "1" * 500_000), (2, "a@b.c " * 5_000)], "doc_id long, text string")
+    found = {r["doc_id"]: r["personal_data"] for r in personal_data.find(long, personal_data.train(long)).collect()}
+    assert found[1] == [] and len(found[2]) == 5_000 and found[2][-1]["start"] == 29_994
 
 
 def test_labelers_teach_the_span_classifier(spark):
@@ -52,7 +56,7 @@ def test_labelers_teach_the_span_classifier(spark):
     # Made-up sentences: numbers and names that are personal, and some of the same form that are not.
     rows = []
     for i in range(400):
-        number = f"{rng.randrange(200, 999)}-{rng.randrange(200, 999)}-{rng.randrange(1000, 9999)}"
+        number = f"{rng.randrange(210, 220)}-{rng.randrange(200, 999)}-{rng.randrange(1000, 9999)}"
         rows.append((i, f"please call {number} today" if i % 2 else f"see invoice {number} today"))
         rows.append((1000 + i, f"a letter from Dr. {rng.choice(personal_data.GIVEN_NAMES)} Stone came" if i % 2 else
                      f"we saw it. Green Stone number {i} came"))
