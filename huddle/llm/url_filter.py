@@ -7,8 +7,8 @@ looked up together by binary search; the stored rule is then compared in full,
 so equal digests of different strings do no harm.
 
 Blocked sites are listed by name, without an ending, as the same site often
-returns under another one: ``spam-farm`` stands for spam-farm.com and
-www.spam-farm.example.org alike. The list is an input, a text file with one name
+returns under another one: ``adnxs`` stands for adnxs.com and
+www.adnxs.example.org alike. The list is an input, a text file with one name
 per line; ``blocked_sites.txt`` beside this module is used where none is given.
 """
 

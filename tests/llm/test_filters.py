@@ -115,7 +115,7 @@ def test_urls(spark):
     urls = {"http://A.Example.NET/en/x?y": ("a.example.net", "/en/x", "example.net/en/", "allow"),
             "http://net": ("net", "", None, "allow"), "x://b.net/": ("b.net", "/", "net/", "block"),
             "x://notexample.com/de/": ("notexample.com", "/de/", None, "allow"),
-            "x://m.spam-farm.example.com/en": ("m.spam-farm.example.com", "/en", None, "block"),
+            "x://m.adnxs.example.com/en": ("m.adnxs.example.com", "/en", None, "block"),
             "no scheme": ("", "", None, "allow"), None: ("", "", None, "allow"), "": ("", "", None, "allow")}
     pages = spark.createDataFrame([(u, "r") for u in urls], "url string, rule string")
     for row in url_filter.judge(pages).collect():
@@ -126,7 +126,7 @@ def test_urls(spark):
 def test_listed_sites_are_blocked_under_every_ending(spark, scratch):
     # Made-up sites.
     hosts = {"junk-site.org": "block", "www.Junk-Site.example.info:8080": "block", "junk-site.co.uk": "block",
-             "my-junk-site.org": "allow", "two.part.io": "block", "two.other.part.io": "allow", "spam-farm.org": "allow"}
+             "my-junk-site.org": "allow", "two.part.io": "block", "two.other.part.io": "allow", "adnxs.org": "allow"}
     spark.createDataFrame([(k, f"http://{h}/en/") for k, h in enumerate(hosts)], "page_id long, url string").write.parquet(
         f"{scratch}/pages.parquet")
     with open(f"{scratch}/sites.txt", "w") as out:
@@ -138,7 +138,7 @@ def test_listed_sites_are_blocked_under_every_ending(spark, scratch):
     listed = url_filter.judged_pages(spark, scratch, f"{scratch}/sites.txt").where("rule is null").collect()
     assert listed and all(r.verdict == list(hosts.values())[r.page_id] for r in listed)
     for ending in ("com", "org", "example.org", "example.net"):
-        page = spark.createDataFrame([(f"http://m.spam-farm.{ending}",)], "url string")
+        page = spark.createDataFrame([(f"http://m.adnxs.{ending}",)], "url string")
         assert url_filter.judge(page, []).first().verdict == "block"
 
 
