@@ -48,7 +48,7 @@ def player_profile_clusters(season_stats: DataFrame, k: int = 8, seed: int = 7)
     """Eight clusters of player-season profiles by k-means.
 
     Spark ML's k-means|| picks the starting centres; Lloyd rounds then run
-    to a fixed point, so every centre is the mean of its rows and every row
+    until no row changes its cluster, so every centre is the mean of its rows and every row
     sits at its nearest centre. Only the k centres travel to the driver.
     """
     from pyspark.ml.clustering import KMeans
@@ -63,16 +63,17 @@ def player_profile_clusters(season_stats: DataFrame, k: int = 8, seed: int = 7)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     while len(centers) < k:
         centers.append(list(centers[-1]))
+    before = None
     while True:
-        assigned = data.withColumn("_a", _assign(feats, centers))
-        means = (assigned.groupBy(F.col("_a.j").alias("j"))
-                 .agg(*[F.avg(f).alias(f) for f in feats]).collect())
-        new = [list(c) for c in centers]
+        nearest = _assign(feats, centers)["j"]
+        moved = F.lit(True) if before is None else nearest != _assign(feats, before)["j"]
+        means = (data.withColumns({"_j": nearest, "_moved": moved}).groupBy("_j")
+                 .agg(F.count_if("_moved").alias("moved"), *[F.avg(f).alias(f) for f in feats]).collect())
+        before, centers = centers, [list(c) for c in centers]
         for r in means:
-            new[r["j"]] = [float(r[f]) for f in feats]
-        moved = max(abs(a - b) for c0, c1 in zip(centers, new) for a, b in zip(c0, c1))
-        centers = new
-        if moved < 1e-12:
+            centers[r["_j"]] = [float(r[f]) for f in feats]
+        # Means differ in their last digits from run to run, so rows decide, not centres.
+        if not any(r["moved"] for r in means):
             break
     final = data.withColumn("_a", _assign(feats, centers))
     return final.select("season", "player_id", F.col("_a.j").cast("int").alias("cluster"),
