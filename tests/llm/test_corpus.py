@@ -130,11 +130,47 @@ def test_short_passages_between_different_neighbours(spark):
         kept.append("\n".join(own))
     docs += [(12, passages[1][0] + "\nother"), (12, "\n".join(["x", *passages[1], "y"]))]
     kept += ["x\ny", docs[12][1]]
-    found = line_dedup.remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    found = line_dedup.remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"), min_words=4).collect()
     assert sorted((r.doc_id, r.text) for r in found) == sorted(zip([i for i, _ in docs], kept))
     assert {r.removed_chunks for r in found if 0 < r.doc_id < 12} == {4}
 
 
+def test_short_common_lines_stay(spark):
+    # Made-up code: functions that end in the same two lines, and texts that share a pair of lines.
+    texts = [f"def f{i}() {{\n  for (;;) {{\n    work({i});\n    }}\n}}" for i in range(4)]
+    texts += ["X\nA", "X\nA\nB", "A\nB", "A\nB"]
+    found = line_dedup.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.text for r in found.orderBy("doc_id").collect()] == texts
+    assert found.agg(F.sum("removed_chunks")).first()[0] == 0
+    assert line_dedup.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_removed_passages_stand_whole_elsewhere(spark):
+    # Made-up lines: passages, and parts of them, between other lines; equal texts; one very long line.
+    rng = random.Random(11)
+    passages = [[" ".join(f"p{p}l{k}w{w}" for w in range(20)) for k in range(24)] for p in range(4)]
+    texts = []
+    for i in range(60):
+        lines = [f"start {i}"]
+        for p in rng.sample(range(4), 2):
+            first = rng.choice([0, 0, 0, 6])
+            lines += passages[p][first:rng.choice([24, 24, first + 12])] + [f"own {i} {p} {w}" for w in range(3)]
+        texts.append("\n".join(lines))
+    texts += [texts[3], texts[3], "long " * 200_000, "long " * 200_000, "one\n" + "long " * 200_000]
+    found = line_dedup.remove_repeated_passages(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    left = [r.text for r in found]
+    assert left[60:62] == ["", ""] and sum(len(t) > 900_000 for t in left) == 1
+    together = "\n\n".join(left)
+    for passage in passages:
+        assert "\n".join(passage) in together
+        copies = sum(t.count(line) for t in left for line in passage)
+        assert copies < 0.2 * sum(t.count(line) for t in texts for line in passage)
+    for i, text in enumerate(texts[:60]):
+        assert [line for line in text.split("\n") if line.startswith(("own", "start"))] == [
+            line for line in left[i].split("\n") if line.startswith(("own", "start"))]
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     rng = random.Random(8)
     rows = [(i, "x" * rng.randrange(200)) for i in range(3000)] + [(i, "hot" * 30) for i in range(3000, 5000)]
