@@ -77,12 +77,18 @@ def fit_calibration(logits: np.ndarray, labels: np.ndarray) -> tuple[float, floa
         return 1.0, 0.0
     target = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
     design = np.stack([logits, np.ones(len(logits))], axis=1)
+
+    def loss(fit):
+        return float(np.sum(np.logaddexp(0, design @ fit) - target * (design @ fit)))
+
     fit = np.array([1.0, 0.0])
     for _ in range(50):
         p = linear.sigmoid(design @ fit)
         curve = design.T @ (design * (p * (1 - p))[:, None]) + 1e-6 * np.eye(2)
         step = np.linalg.solve(curve, design.T @ (p - target))
-        fit = fit - np.clip(step, -5, 5)
+        while np.abs(step).max() >= 1e-9 and loss(fit - step) > loss(fit):
+            step = step / 2  # a full step overshoots where the classes are far apart
+        fit = fit - step
         if np.abs(step).max() < 1e-9:
             break
     return float(fit[0]), float(fit[1])

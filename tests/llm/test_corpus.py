@@ -227,6 +227,24 @@ def test_mixed_texts(spark):
     assert mixing.Mix(docs.limit(0)).texts().count() == 0
 
 
+def test_taken_words_equal_the_mixed_texts(spark, scratch):
+    rows, docs = corpus(spark)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r for r in mixing.mixed_documents(spark, scratch).collect()}
+    taken = Counter()
+    for r in mixing.Mix(spark.read.parquet(f"{scratch}/documents.parquet").select("doc_id", "text", "source")).texts().collect():
+        taken[r["row"]["doc_id"]] += len(WORD.findall(r["row"]["text"]))
+    sizes, by_source = Counter(), Counter()
+    for i, text, _, source, *_ in rows:
+        sizes[source] += len(WORD.findall(text or ""))
+        by_source[source] += found[i].taken
+    assert len(found) == len(rows)
+    for i, text, _, source, *_ in rows:
+        assert found[i].size == len(WORD.findall(text or "")) and found[i].source_size == sizes[source]
+        assert found[i].taken == taken[i] <= 2 * found[i].size
+        assert abs(by_source[source] - found[i].target) <= 0.02 * found[i].target + 2 * mixing.BLOCK_WORDS
+
+
 def test_columns_of_the_caller_pass_every_stage(spark, scratch):
     rows, docs = corpus(spark, 30)
     extra = {name: F.concat(F.lit(name), F.col("doc_id")) for name in

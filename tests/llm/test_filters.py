@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 import re
+import string
 
 import numpy as np
 
@@ -67,6 +69,8 @@ def test_calibration_orders_and_bounds():
     slope, offset = quality_rules.fit_calibration(np.array([-2.0, -1, 1, 2, 0.5, -0.5]), np.array([0, 0, 1, 1, 1, 0]))
     assert slope > 0 and math.isfinite(offset)
     assert quality_rules.fit_calibration(np.zeros(0), np.zeros(0)) == (1.0, 0.0)
+    slope, offset = quality_rules.fit_calibration(np.array([-9.0] * 20 + [12.0] * 60), np.array([0] * 20 + [1] * 60))
+    assert slope * -9 + offset < -2 < 2 < slope * 12 + offset
 
 
 def test_secrets():
@@ -111,6 +115,70 @@ def test_secret_columns(spark):
     assert [len(r.secrets) for r in secrets.scan(docs).orderBy("id").collect()] == [0, 0, 1]
 
 
+def plain_secrets(text):
+    """Fixed-pattern secrets found character by character: (kind, start, end) by start."""
+    found, names = [], ("password", "passwd", "secret", "token", "api_key", "apikey")
+    letters = string.ascii_letters + string.digits
+
+    def run(at, allowed, most=10**9):
+        end = at
+        while end < len(text) and end - at < most and text[end] in allowed:
+            end += 1
+        return end
+
+    at = 0
+    while at < len(text):
+        name = next((n for n in names if text[at:at + len(n)].isascii() and text[at:at + len(n)].lower() == n), None)
+        sign = run(run(at + len(name), "\"'", 1), " ") if name else len(text)
+        if text[sign:sign + 1] in (":", "="):
+            value = run(run(sign + 1, " "), "\"'", 1)
+            end = run(value, letters + "+/_.=-")
+            if end > value:
+                found += [("assign", at, end)] * (end - value >= 6)
+                at = end
+                continue
+        at += 1
+    for kind, prefix, allowed, least in (("access", "AKIA", string.ascii_uppercase + string.digits, 20),
+                                         ("hex", "", "0123456789abcdef", 24)):
+        at = 0
+        while at < len(text):
+            end = run(at + len(prefix), allowed) if text.startswith(prefix, at) else at
+            if end > at + len(prefix):
+                found += [(kind, at, end)] * (end - at >= least)
+                at = end
+            else:
+                at += 1
+    return sorted(found, key=lambda span: (span[1], ("assign", "access", "hex").index(span[0])))
+
+
+def test_pattern_secrets_equal_brute_force(spark, scratch):
+    # All values here are made up for the test.
+    rng = random.Random(9)
+    parts = ["token", "API_KEY", "apikey", "passWord", "secret", "passwd", "=", ": ", " = \"", "'", " ", "\n", "é", "漢", "abc",
+             "AKIA", "AKIA" + "B2" * 8, "0123456789ab", "deadbeef" * 3, "x-y.z", "K9", "\u212a"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(300)] + [None, "", "0f" * 200_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/some/documents.parquet")
+    docs.limit(0).write.parquet(f"{scratch}/none/documents.parquet")
+    rows = secrets.document_secrets(spark, f"{scratch}/some").collect()
+    assert len(rows) == len(texts) and secrets.document_secrets(spark, f"{scratch}/none").count() == 0
+    for r in rows:
+        spans = plain_secrets(texts[r.doc_id] or "")
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        assert [r.n_assign, r.n_access, r.n_hex] == [sum(s[0] == kind for s in spans) for kind in ("assign", "access", "hex")]
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
+def test_trained_rules_separate_rows(spark):
+    docs, labels = labelled(spark)
+    judged = quality_rules.apply(docs, *quality_rules.train(docs, labels)).collect()
+    assert len(judged) == docs.count()
+    good = {r.doc_id: r.good_probability for r in judged if r.doc_id < 400}
+    assert all((p >= 0.5) == (i % 4 > 0) for i, p in good.items())
+    assert not any(r.kept for r in judged if r.doc_id >= 400)
+    assert quality_rules.apply(docs.limit(0), *quality_rules.train(docs.limit(0), labels.limit(0))).count() == 0
+
+
 def test_urls(spark):
     urls = {"http://A.Example.NET/en/x?y": ("a.example.net", "/en/x", "example.net/en/", "allow"),
             "http://net": ("net", "", None, "allow"), "x://b.net/": ("b.net", "/", "net/", "block"),
