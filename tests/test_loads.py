@@ -187,6 +187,15 @@ def test_stream_reads_a_table_of_one_file_or_many(spark, sf0001, scratch):
     assert _rows(jobs.play_stats_stream_ingest(spark, scratch)) == expected
 
 
+@pytest.mark.parametrize("job", ["live_player_week_totals"])
+def test_small_files_share_a_batch(spark, sf0001, scratch, monkeypatch, job):
+    tables.play_stats(spark, sf0001).repartition(6).write.parquet(os.path.join(scratch, "play_stats.parquet"))
+    out = os.path.join(scratch, "out")
+    monkeypatch.setattr(jobs, "work_dir", lambda spark, label: out)
+    assert getattr(jobs, job)(spark, scratch).count() > 0
+    assert [f for f in os.listdir(os.path.join(out, "_stream", "commits")) if f.isdigit()] == ["0"]
+
+
 def test_number_of_stored_files_does_not_grow_with_tasks(spark, sf001, scratch):
     ingest_play_stats(spark, [tables.table_path(sf001, "play_stats")], os.path.join(scratch, "t"),
                       os.path.join(scratch, "q"))
