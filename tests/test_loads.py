@@ -187,7 +187,7 @@ def test_stream_reads_a_table_of_one_file_or_many(spark, sf0001, scratch):
     assert _rows(jobs.play_stats_stream_ingest(spark, scratch)) == expected
 
 
-@pytest.mark.parametrize("job", ["live_player_week_totals", "live_team_game_totals"])
+@pytest.mark.parametrize("job", ["live_player_week_totals", "live_team_game_totals", "play_stats_stream_ingest"])
 def test_small_files_share_a_batch(spark, sf0001, scratch, monkeypatch, job):
     tables.play_stats(spark, sf0001).repartition(6).write.parquet(os.path.join(scratch, "play_stats.parquet"))
     out = os.path.join(scratch, "out")
