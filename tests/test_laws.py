@@ -316,6 +316,14 @@ def test_touchdown_streaks_across_chunks(spark):
     assert got == expected
 
 
+def test_touchdown_streaks_call_no_python_per_player(spark, capsys):
+    from huddle.operators.analytics import touchdown_streaks
+
+    touchdown_streaks(spark.createDataFrame([(1, 1, 1)], "player_id BIGINT, game_id BIGINT, touchdowns BIGINT")).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Pandas" not in plan
+
+
 def test_models_and_clusters_accept_empty_input(spark):
     from huddle.operators.lines import fantasy_points_weekly
     from huddle.operators.models import game_outcome_model, next_week_points_model
