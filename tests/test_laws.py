@@ -284,6 +284,17 @@ def test_output_inventory_bytes(spark, scratch):
     assert [(r["file_name"], r["size_mb"]) for r in inv] == [("season_data_2022_REG.csv", round(size / 1048576, 2))]
 
 
+def test_large_tables_are_cut_into_more_parts(spark, sf001, monkeypatch):
+    from huddle import jobs
+    from huddle.operators import lines as L
+
+    plain = sorted(jobs.player_game_logs(spark, sf001).collect())
+    monkeypatch.setattr(L, "LINES_PER_TASK", 100)
+    cut = jobs.player_game_logs(spark, sf001)
+    assert cut.rdd.getNumPartitions() > 200
+    assert sorted(cut.collect()) == plain
+
+
 def test_touchdown_streaks_across_chunks(spark):
     import random
 
