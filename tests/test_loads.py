@@ -179,6 +179,13 @@ def test_watermark_drops_lines_behind_it(spark, scratch):
     assert got == {12: 1, 22: 1, 21: 1}
 
 
+def test_hourly_counts_are_stored_by_year(spark, sf0001, scratch):
+    S.windowed_line_counts(spark, os.path.join(sf0001, "{play_stats.parquet}"), scratch)
+    years = {r[0] for r in tables.play_stats(spark, sf0001).select(F.year("play_ts")).distinct().collect()}
+    stored = [name for name in os.listdir(os.path.join(scratch, "hourly")) if "=" in name]
+    assert {name.split("=")[1] for name in stored} == {str(year) for year in years}
+
+
 def test_stream_reads_a_table_of_one_file_or_many(spark, sf0001, scratch):
     lines = tables.play_stats(spark, sf0001)
     lines.repartition(3).write.parquet(os.path.join(scratch, "play_stats.parquet"))
