@@ -8,17 +8,16 @@ share. Each document is entered under its rarest shingles, as many as
 guarantee that two similar documents meet under one of them. Documents with equal
 sets meet everywhere, so one of them stands for all. Then:
 
-1. Every document is compared with the pivot it meets most often. Those within
-   reach belong to the pivot's region, in one group, and need no comparison
-   among themselves.
-2. Where groups still meet, documents outside the largest group under a shingle
-   are compared with another member of it, a new pivot. This is repeated while it
-   joins groups, each time with the documents that are left.
-3. Where regions of different groups still meet, the documents of the smaller one
-   are compared with the pivot of the larger one.
-4. A document beyond the reach of such a pivot, but not beyond twice the reach,
-   is a boundary document: it is compared with those members of the region that
-   the triangle inequality leaves possible.
+1. A shingle counts only between documents whose set sizes allow a link, and only
+   for documents that have enough such shingles. This drops chance meetings, whose
+   number would grow with the square of the corpus.
+2. Every document is compared with the pivot it meets most often. Those within
+   reach belong to one group, and need no comparison among themselves.
+3. Where groups still meet, documents outside the largest group under a shingle
+   are compared with another member of it, a new pivot.
+4. Documents of different groups are paired where the place of the shingle in both
+   sets leaves room for a link. The triangle inequality over the pivots and the number
+   of shared shingles rule out most of these pairs; the others are compared.
 
 Every link is decided by the exact sets of the whole texts.
 """
@@ -36,7 +35,7 @@ from pyspark.sql import functions as F
 
 from huddle.functions.components import connected_components
 from huddle.llm.text_hashes import give_back_memory, mix, ngram_hashes, shingle_set, utf8, word_hashes
-from huddle.session import join_path, work_dir
+from huddle.session import join_path, small_batches, work_dir
 
 MIN_SIMILARITY = 75  # percent
 REACH = (100 - MIN_SIMILARITY) / 100
@@ -94,10 +93,11 @@ def rare_shingles(found: np.ndarray, counters: np.ndarray) -> np.ndarray:
 
 
 def meetings(docs: DataFrame) -> DataFrame:
-    """(shingle, position, doc_id, n_shingles, same, pivot): where documents meet, and the smallest doc_id there.
+    """(shingle, position, doc_id, n_shingles, same, pivot, first): where documents meet, and the smallest doc_id there.
 
     ``position`` counts the document's rarer shingles, and ``same`` is a digest of its
-    set. Of documents with equal sets only the smallest doc_id is listed.
+    set. Of documents with equal sets only the smallest doc_id is listed. ``first`` tells
+    whether the shingle can be the rarest one that the document shares with a similar one.
     Each document also has one row without a shingle, which carries its set size and digest.
     """
     counters = shingle_counters(docs)
@@ -133,8 +133,29 @@ def meetings(docs: DataFrame) -> DataFrame:
     entered = entered.groupBy("place", "shingle", "n_shingles", "same", alone).agg(
         F.min("doc_id").alias("doc_id"), F.min("position").alias("position"))
     there = Window.partitionBy("place", F.col("shingle").isNull())
-    met = entered.withColumns({"pivot": F.min("doc_id").over(there), "others": F.max("doc_id").over(there)})
-    return met.where("shingle is null or pivot <> others").drop("others", "place", "alone")
+    size, room = F.col("n_shingles"), largest_partner(F.col("n_shingles"), F.col("position"))
+    met = entered.withColumns({
+        "pivot": F.min("doc_id").over(there), "last": F.max("doc_id").over(there), "n": F.count("*").over(there),
+        "least": F.min(size).over(there), "most": F.max(size).over(there), "room": F.max(room).over(there)})
+    # Of two documents that meet, each one's partner is known.
+    partner = F.when(F.col("n") == 2, F.col("least") + F.col("most") - size)
+    met = met.withColumns({"least": F.greatest(F.coalesce(partner, "least"), MIN_SIMILARITY * size / 100),
+                           "most": F.least(F.coalesce(partner, "most"), 100 * size / MIN_SIMILARITY)})
+    met = met.where("shingle is null or (pivot <> last and least <= most + 1e-6)")
+    met = met.withColumn("first", (F.col("least") <= room + 1e-6) & (size <= F.col("room") + 1e-6))
+    # The number that must be shared is least for the smallest or the largest partner.
+    needed = F.least(*(3 * (size + F.col(n)) / 7 - 0.75 * F.greatest(size, n) for n in ("least", "most")))
+    shared = F.count("shingle").over(Window.partitionBy("doc_id"))
+    met = met.withColumns({"needed": needed, "shared": shared}).where("shingle is null or shared >= needed - 1e-6")
+    return met.select("shingle", "position", "doc_id", "n_shingles", "same", "pivot", "first")
+
+
+def largest_partner(size: Column, position: Column) -> Column:
+    """The largest set size of a similar document whose rarest common shingle stands at ``position``.
+
+    Similar sets share 3/7 of their summed size, and all of that lies at the position or behind it.
+    """
+    return 7 * (size - position) / 3 - size
 
 
 def _texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -145,7 +166,7 @@ def _texts_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def distances(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the exact distance, where it is at most twice the reach."""
+    """``pairs`` (a, b) with the exact distance of their sets."""
     pairs = _stored(pairs.select("a", "b"), "compared-pairs")
     texts = _texts_of(pairs, docs)
 
@@ -164,7 +185,7 @@ def distances(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
     both = pairs.join(left, "a").join(right, "b")
-    return both.select("a", "b", distance("text_a", "text_b").alias("distance")).where(F.col("distance") <= 2 * REACH)
+    return both.select("a", "b", distance("text_a", "text_b").alias("distance"))
 
 
 def least_shared(one: Column, other: Column) -> Column:
@@ -186,23 +207,12 @@ def sharing_enough(pairs: DataFrame, met: DataFrame) -> DataFrame:
     return both.where(shared >= least_shared(F.col("n_a"), F.col("n_b")) - 1e-6).select("a", "b")
 
 
-def boundary_pairs(outside: DataFrame, members: DataFrame, met: DataFrame) -> DataFrame:
-    """Pairs (a, member) of boundary documents and region members that can still be similar.
-
-    ``outside`` has (a, b, distance) and ``members`` (member, b, inner), with the
-    distances to the pivot ``b``. A pair must pass the triangle inequality and
-    meet within the rarest shingles of both. Similar sets share 3/7 of their
-    summed size, so as many of each one's last shingles may be left out.
-    """
-    entries = met.select("doc_id", "shingle", "position", "n_shingles")
-    one = outside.join(entries.toDF("a", "shingle", "at_a", "n_a"), "a")
-    other = members.join(entries.toDF("member", "shingle", "at_m", "n_m"), "member")
-    least = F.ceil(3 * (F.col("n_a") + F.col("n_m")) / 7 - 1e-6)
-    fits = ((F.col("a") != F.col("member")) & (F.col("distance") - F.col("inner") <= REACH + 1e-9)
-            & (F.col("at_a") <= F.col("n_a") - least) & (F.col("at_m") <= F.col("n_m") - least))
-    left, right = one.alias("one"), other.alias("other")
-    same = (F.col("one.b") == F.col("other.b")) & (F.col("one.shingle") == F.col("other.shingle"))
-    return left.join(right, same & fits).select("a", "member").distinct()
+def within_triangles(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs (a, b) that the distances in ``known`` (a, b, distance) to common pivots leave possible."""
+    to_pivot = known.unionByName(known.select(F.col("b").alias("a"), "b", F.lit(0.0).alias("distance")).distinct())
+    one, other = to_pivot.toDF("a", "pivot", "from_a"), to_pivot.toDF("b", "pivot", "from_b")
+    apart = pairs.join(one, "a").join(other, ["b", "pivot"]).where(F.abs(F.col("from_a") - F.col("from_b")) > REACH + 1e-9)
+    return pairs.join(apart.select("a", "b").distinct(), ["a", "b"], "left_anti")
 
 
 def regrouped(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
@@ -214,19 +224,20 @@ def regrouped(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataF
 
 def unsettled(met: DataFrame, groups: DataFrame, node: str) -> DataFrame:
     """The meetings under shingles where documents of several groups meet, with each one's ``group``."""
-    placed = regrouped(met, groups, node, "group")
-    mixed = placed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    return _stored(placed.join(mixed.where("low <> high").select("shingle"), "shingle"), "unsettled-meetings")
+    there = Window.partitionBy("shingle")
+    placed = regrouped(met, groups, node, "group").withColumns({
+        "low": F.min("group").over(there), "high": F.max("group").over(there)})
+    return _stored(placed.where("low <> high").drop("low", "high"), "unsettled-meetings")
 
 
-def new_pivots(placed: DataFrame, turn: int) -> DataFrame:
+def new_pivots(placed: DataFrame) -> DataFrame:
     """Pairs (a, b): a document, and the member of another group that it shares most shingles with.
 
     Under each shingle the group with most documents offers one member, drawn by a
-    hash that changes with ``turn``; the documents of the other groups look at it. So
+    hash; the documents of the other groups look at it. So
     the pairs grow with the documents and not with the groups that meet.
     """
-    drawn = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("draw"), F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"))
+    drawn = F.struct(F.xxhash64("doc_id").alias("draw"), F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"))
     offers = placed.groupBy("shingle", "group").agg(F.count("*").alias("n"), F.min(drawn).alias("offer"))
     largest = offers.groupBy("shingle").agg(F.max(F.struct("n", F.col("group").alias("of"), "offer")).alias("most"))
     seen = placed.join(largest, "shingle").where(F.col("group") != F.col("most.of")).select(
@@ -238,35 +249,21 @@ def new_pivots(placed: DataFrame, turn: int) -> DataFrame:
     return shared.where(likely).groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best")).select("a", "best.b")
 
 
-def region_pairs(placed: DataFrame, centers: DataFrame) -> DataFrame:
-    """Pairs (a, b) of a document and the pivot of a region of another group that may hold similar ones.
-
-    Of two regions only the smaller one's documents are paired. A document that is similar to a
-    member of the larger region lies within twice the reach of its pivot, so no link is lost.
+def pairs_across(placed: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b, of documents of different groups that can be similar.
 
-    Similar sets share 3/7 of their summed size, so the first shingle they have in common, in
-    order of rarity, must leave that many in both. This bounds the size of the other set from the
-    position of the shingle, and rules out nearly all that meet under a widespread one. The pairs
-    left must also meet under as many shingles as similar documents do.
+    ``placed`` has the meetings under shingles that can be the ``first`` in common. Similar documents meet under the rarest shingle they share, which must leave room for the others in both
+    sets. Only documents outside the largest group under a shingle look for partners there.
     """
-    sizes = centers.groupBy("center").agg(F.count("*").alias("members"))
-    placed = placed.join(centers.select("doc_id", "center"), "doc_id", "left").withColumn("center", F.coalesce("center", "doc_id"))
-    size = F.col("n_shingles")
-    placed = placed.join(sizes, "center", "left").withColumns({
-        "rank": F.struct(F.coalesce("members", F.lit(0)), "center"), "limit": 7 * (size - F.col("position")) / 3 - size + 1e-6})
-    regions = placed.groupBy("shingle", F.col("center").alias("b"), F.col("group").alias("group_b"), F.col("rank").alias("rank_b")).agg(
-        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.max("limit").alias("limit_b"))
-    fits = ((100 * size >= MIN_SIMILARITY * F.col("least")) & (100 * F.col("most") >= MIN_SIMILARITY * size)
-            & (F.col("least") <= F.col("limit")) & (size <= F.col("limit_b")))
-    across = placed.join(regions, "shingle").where(
-        (F.col("group") != F.col("group_b")) & (F.col("rank") < F.col("rank_b")) & fits)
-    pairs = _stored(across.select(F.col("doc_id").alias("a"), "b").distinct(), "region-candidates")
-    of_a = pairs.join(placed.select(F.col("doc_id").alias("a"), "shingle", "n_shingles"), "a")
-    shared = of_a.join(regions.select("shingle", "b", "least", "most"), ["shingle", "b"]).groupBy("a", "b").agg(
-        F.count("*").alias("shared"), F.first("n_shingles").alias("n"), F.min("least").alias("least"),
-        F.max("most").alias("most"))
-    enough = F.least(least_shared(F.col("n"), F.col("least")), least_shared(F.col("n"), F.col("most")))
-    return shared.where(F.col("shared") >= enough - 1e-6).select("a", "b")
+    placed = placed.withColumn("room", largest_partner(F.col("n_shingles"), F.col("position")))
+    placed = placed.select("shingle", "doc_id", "group", "n_shingles", "room")
+    largest = placed.groupBy("shingle", "group").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.max(F.struct("n", "group")).alias("most"))
+    one = placed.join(largest, "shingle").where(F.col("group") != F.col("most.group")).drop("most")
+    one, other = one.toDF("shingle", "a", "group_a", "n_a", "room_a"), placed.toDF("shingle", "b", "group_b", "n_b", "room_b")
+    fits = ((F.col("group_a") != F.col("group_b")) & (F.col("n_b") <= F.col("room_a") + 1e-6) & (F.col("n_a") <= F.col("room_b") + 1e-6)
+            & (100 * F.least("n_a", "n_b") >= MIN_SIMILARITY * F.greatest("n_a", "n_b")))
+    return one.join(other, "shingle").where(fits).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -278,55 +275,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shingle; null, empty and blank texts have none and stay alone. Rows that
     repeat a doc_id count as one document. Other columns are not read.
     """
+    small_batches(docs.sparkSession)
     met = _stored(meetings(docs.where("doc_id is not null")), "shingle-meetings")
     documents = met.where("shingle is null").groupBy("doc_id").agg(F.max(F.struct("n_shingles", "same")).alias("set"))
     documents = documents.select("doc_id", "set.*")
     met = met.where("shingle is not null").drop("same")
     docs = docs.select("doc_id", "text")
 
-    # 1. One pivot for each document that shares a good part of its rarest shingles with one.
+    # One pivot for each document that shares a good part of its rarest shingles with one.
     first = met.where("doc_id <> pivot").groupBy("doc_id", "pivot").agg(
         F.count("*").alias("shared"), F.first("n_shingles").alias("n"))
     first = first.where(40 * F.col("shared") >= F.col("n")).groupBy(F.col("doc_id").alias("a")).agg(
         F.max(F.struct("shared", "pivot")).alias("best")).select("a", F.col("best.pivot").alias("b"))
     near = _stored(distances(first, docs), "pivot-distances")
 
-    # 2. New pivots, as long as a good part of the documents compared finds a group.
-    placed, node, turn = met.drop("pivot"), "doc_id", 0
-    while True:
-        links = near.where(F.col("distance") <= REACH)
-        groups = connected_components(links, "a", "b")
-        placed, node, turn = unsettled(placed, groups, node), "group", turn + 1
-        pairs = _stored(new_pivots(placed, turn).join(near.select("a", "b"), ["a", "b"], "left_anti"), "new-pivots")
-        found = _stored(distances(pairs, docs), "pivot-distances")
-        near = near.unionByName(found)
-        joined = found.where(F.col("distance") <= REACH).count()
-        if not joined:
-            break
-        if 10 * joined < pairs.count():
-            groups = connected_components(near.where(F.col("distance") <= REACH), "a", "b")
-            placed = unsettled(placed, groups, node)
-            break
-
-    # 3. Documents of smaller regions and pivots of larger ones. A document belongs to its nearest pivot.
-    centers = near.where(F.col("distance") <= REACH).groupBy(F.col("a").alias("doc_id")).agg(
-        F.min(F.struct("distance", "b")).alias("c")).select("doc_id", F.col("c.b").alias("center"), "c.distance")
-    centers = _stored(centers, "regions")
-    across = _stored(region_pairs(placed, centers), "region-pairs")
-    more = _stored(distances(across.join(near.select("a", "b"), ["a", "b"], "left_anti"), docs), "region-distances")
-    # Of the pairs measured before, only those whose region shares enough with the document can still link.
-    more = more.unionByName(near.where(F.col("distance") > REACH).join(across, ["a", "b"], "left_semi"))
-    links = near.where(F.col("distance") <= REACH).unionByName(more.where(F.col("distance") <= REACH))
-    groups = connected_components(links, "a", "b")
-
-    # 4. Boundary documents and the members that the triangle inequality leaves.
-    members = centers.select(F.col("doc_id").alias("member"), F.col("center").alias("b"), F.col("distance").alias("inner"))
-    window = boundary_pairs(more.where(F.col("distance") > REACH), members, met)
-    window = window.select("a", F.col("member").alias("b"))
-    window = regrouped(regrouped(window, groups, "a", "group_a"), groups, "b", "group_b")
-    window = window.where("group_a <> group_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    last = distances(sharing_enough(window.distinct(), met), docs).where(F.col("distance") <= REACH)
-    groups = connected_components(links.unionByName(last), "a", "b")
+    # A new pivot for each document that still meets another group.
+    groups = connected_components(near.where(F.col("distance") <= REACH), "a", "b")
+    placed = unsettled(met.drop("pivot"), groups, "doc_id")
+    pairs = new_pivots(placed).join(near.select("a", "b"), ["a", "b"], "left_anti")
+    near = near.unionByName(_stored(distances(pairs, docs), "pivot-distances"))
+    groups = connected_components(near.where(F.col("distance") <= REACH), "a", "b")
+    placed = unsettled(placed.where("first"), groups, "group")
+
+    # What is left between groups.
+    pairs = _stored(within_triangles(pairs_across(placed), near), "pairs-across")
+    last = distances(sharing_enough(pairs, met), docs)
+    groups = connected_components(near.unionByName(last).where(F.col("distance") <= REACH), "a", "b")
 
     # Documents with equal sets follow the one that stood for them.
     standing = documents.where("n_shingles > 0").groupBy("n_shingles", "same").agg(

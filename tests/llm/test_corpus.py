@@ -307,3 +307,13 @@ def test_near_duplicates_link_across_region_borders(spark):
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
     found = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicates(docs).collect()}
     assert found == dict(enumerate(group)) and 1 < len(set(group)) < len(group)
+
+
+def test_documents_that_share_too_little_do_not_meet(spark):
+    # Made-up texts: every two of the first 15 have one line in common, and the last one is a near copy.
+    texts = [" ".join(f"l{min(i, k)}x{max(i, k)}w{at}" for k in range(15) if k != i for at in range(20)) for i in range(15)]
+    docs = spark.createDataFrame([*enumerate(texts), (99, texts[14] + " more")], "doc_id long, text string")
+    met = jaccard_join.meetings(docs).where("shingle is not null")
+    assert {r.doc_id for r in met.select("doc_id").distinct().collect()} == {14, 99}
+    found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs).collect()}
+    assert found == {**{i: i for i in range(15)}, 99: 14}
