@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from huddle.llm.placing import with_running_totals
 from huddle.llm.text_hashes import is_space, mix as mix_bits, utf8
-from huddle.session import join_path
+from huddle.session import join_path, small_batches
 
 BLOCK_WORDS = 256
 OUTPUT_SHARDS = 64
@@ -119,6 +119,7 @@ class Mix:
         row per source comes to the driver.
         """
         self.spark, self.block_words, self.seed = docs.sparkSession, block_words, seed
+        small_batches(self.spark)
         # The caller's other columns travel as one value, so that none of them clashes with the plan's.
         self.columns = docs.columns
         rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
@@ -141,7 +142,11 @@ class Mix:
         return self.spark.createDataFrame(rows, "_source string, source_size long, target double")
 
     def slots(self) -> DataFrame:
-        """One row per output block: shard, order in the shard, _source, _block."""
+        """One row per output block: shard, order in the shard, _source, _block.
+
+        They grow with the corpus, but Spark judges them by the few runs they are unfolded from and would
+        broadcast them; the hint has them joined by a shuffle instead.
+        """
         first = np.cumsum(self.counts, axis=0) - self.counts
         rows = [(shard, self.keys[k], k, int(self.blocks[k]), int(first[shard, k]), int(n))
                 for (shard, k), n in np.ndenumerate(self.counts) if n]
@@ -160,7 +165,7 @@ class Mix:
             return pd.Series(permuted(number % blocks, blocks, mix_bits(key.astype(np.uint64))))
 
         return slot.select("shard", F.xxhash64("_source", "slot", F.lit(seed)).alias("order"), "_source",
-                           block("slot", "blocks", "source_no").alias("_block"))
+                           block("slot", "blocks", "source_no").alias("_block")).hint("merge")
 
     def pieces(self) -> DataFrame:
         """The parts of documents that lie in each block: _source, _nth, _block, n_words."""

@@ -317,3 +317,13 @@ def test_documents_that_share_too_little_do_not_meet(spark):
     assert {r.doc_id for r in met.select("doc_id").distinct().collect()} == {14, 99}
     found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs).collect()}
     assert found == {**{i: i for i in range(15)}, 99: 14}
+
+
+def test_slots_of_a_mix_are_not_broadcast(spark):
+    # Made-up texts.
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(300)), f"s{i % 3}") for i in range(30)]
+    mixed = mixing.Mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).texts()
+    assert mixed.collect()
+    plan = mixed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    joins = re.findall(r"(\w+Join)[^\n]*_block#", plan)
+    assert joins and set(joins) == {"SortMergeJoin"}
