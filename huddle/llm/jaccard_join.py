@@ -13,8 +13,8 @@ sets meet everywhere, so one of them stands for all. Then:
    number would grow with the square of the corpus.
 2. Every document is compared with the pivot it meets most often. Those within
    reach belong to one group, and need no comparison among themselves.
-3. Where groups still meet, documents outside the largest group under a shingle
-   are compared with another member of it, a new pivot.
+3. Where groups still meet, each document is compared with the one there that meets
+   most others, a new pivot. Among edited copies this is the least edited one.
 4. Documents of different groups are paired where the place of the shingle in both
    sets leaves room for a link. The triangle inequality over the pivots and the number
    of shared shingles rule out most of these pairs; the others are compared.
@@ -93,11 +93,13 @@ def rare_shingles(found: np.ndarray, counters: np.ndarray) -> np.ndarray:
 
 
 def meetings(docs: DataFrame) -> DataFrame:
-    """(shingle, position, doc_id, n_shingles, same, pivot, first): where documents meet, and the smallest doc_id there.
+    """(shingle, position, doc_id, n_shingles, same, pivot, first, partners): where documents meet.
 
+    ``pivot`` is the smallest doc_id there.
     ``position`` counts the document's rarer shingles, and ``same`` is a digest of its
     set. Of documents with equal sets only the smallest doc_id is listed. ``first`` tells
     whether the shingle can be the rarest one that the document shares with a similar one.
+    ``partners`` adds up the documents that it meets under all its shingles.
     Each document also has one row without a shingle, which carries its set size and digest.
     """
     counters = shingle_counters(docs)
@@ -145,9 +147,11 @@ def meetings(docs: DataFrame) -> DataFrame:
     met = met.withColumn("first", (F.col("least") <= room + 1e-6) & (size <= F.col("room") + 1e-6))
     # The number that must be shared is least for the smallest or the largest partner.
     needed = F.least(*(3 * (size + F.col(n)) / 7 - 0.75 * F.greatest(size, n) for n in ("least", "most")))
-    shared = F.count("shingle").over(Window.partitionBy("doc_id"))
-    met = met.withColumns({"needed": needed, "shared": shared}).where("shingle is null or shared >= needed - 1e-6")
-    return met.select("shingle", "position", "doc_id", "n_shingles", "same", "pivot", "first")
+    of_doc = Window.partitionBy("doc_id")
+    partners = F.sum(F.when(F.col("shingle").isNotNull(), F.col("n"))).over(of_doc)
+    met = met.withColumns({"needed": needed, "shared": F.count("shingle").over(of_doc), "partners": partners})
+    met = met.where("shingle is null or shared >= needed - 1e-6")
+    return met.select("shingle", "position", "doc_id", "n_shingles", "same", "pivot", "first", "partners")
 
 
 def largest_partner(size: Column, position: Column) -> Column:
@@ -233,19 +237,20 @@ def unsettled(met: DataFrame, groups: DataFrame, node: str) -> DataFrame:
 def new_pivots(placed: DataFrame) -> DataFrame:
     """Pairs (a, b): a document, and the member of another group that it shares most shingles with.
 
-    Under each shingle the group with most documents offers one member, drawn by a
-    hash; the documents of the other groups look at it. So
-    the pairs grow with the documents and not with the groups that meet.
+    Under each shingle only the document with most ``partners`` is offered, and the documents of
+    other groups look at it. So the pairs grow with the documents and not with the groups that meet.
+
+    Edits bring shingles that few others have. So among many edited copies of one text, the
+    document with most partners is the least edited, and nearly all the others are within its
+    reach, while two copies chosen at random are often too far apart.
     """
-    drawn = F.struct(F.xxhash64("doc_id").alias("draw"), F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"))
-    offers = placed.groupBy("shingle", "group").agg(F.count("*").alias("n"), F.min(drawn).alias("offer"))
-    largest = offers.groupBy("shingle").agg(F.max(F.struct("n", F.col("group").alias("of"), "offer")).alias("most"))
-    seen = placed.join(largest, "shingle").where(F.col("group") != F.col("most.of")).select(
-        F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), "most.offer.b", "most.offer.n_b")
+    offers = placed.groupBy("shingle").agg(F.max(F.struct(
+        "partners", F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("group").alias("of"))).alias("offer"))
+    seen = placed.join(offers, "shingle").where(F.col("group") != F.col("offer.of")).select(
+        F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), "offer.b", "offer.n_b")
     shared = seen.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
-    # Similar documents usually share most of their rarest shingles, a quarter of all; pairs that don't are left to
-    # the later steps.
-    likely = 6 * F.col("shared") >= F.greatest("n_a", "n_b")
+    # Pairs that share more under shingles with other offers are left to the later steps.
+    likely = F.col("shared") >= least_shared(F.col("n_a"), F.col("n_b")) - 1e-6
     return shared.where(likely).groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best")).select("a", "best.b")
 
 

@@ -309,6 +309,22 @@ def test_near_duplicates_link_across_region_borders(spark):
     assert found == dict(enumerate(group)) and 1 < len(set(group)) < len(group)
 
 
+def test_pairs_do_not_grow_with_the_square_of_a_group_of_edited_copies(spark, monkeypatch):
+    # Made-up texts: one text and copies with up to four words changed, most of them too far from each other for a link.
+    rng = random.Random(8)
+    texts = [[f"w{i}" for i in range(150)] for _ in range(300)]
+    for k, words in enumerate(texts):
+        for at in rng.sample(range(150), 0 if k == 170 else rng.randint(2, 4)):
+            words[at] = f"x{k}y{at}"
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    pairs = []
+    across = jaccard_join.pairs_across
+    monkeypatch.setattr(jaccard_join, "pairs_across", lambda placed: pairs.append(across(placed)) or pairs[0])
+    found = jaccard_join.near_duplicates(docs).collect()
+    assert {r.component_id for r in found} == {0} and len(found) == len(texts)
+    assert pairs[0].count() <= len(texts)
+
+
 def test_documents_that_share_too_little_do_not_meet(spark):
     # Made-up texts: every two of the first 15 have one line in common, and the last one is a near copy.
     texts = [" ".join(f"l{min(i, k)}x{max(i, k)}w{at}" for k in range(15) if k != i for at in range(20)) for i in range(15)]
